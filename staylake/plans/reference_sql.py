@@ -2,12 +2,392 @@
 
 Each statement reads the raw tables under their own names (listing_scrapes,
 lga_codes, lga_suburbs, census_g01, census_g02) and recomputes a query's
-result independently of Spark; the tests compare the two.
+result independently of Spark, in the most direct form: the as-written marts
+really join every dimension row (no weights), rankings use window functions.
+The tests compare these with the Spark jobs.
 """
 
 from __future__ import annotations
 
-QUERIES: dict[str, str] = {}
+_MISSING = "('', 'NaN', 'NA', 'N/A', 'null', 'NULL')"
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN {_MISSING})"
+
+
+def _int(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.0)?') "
+        f"THEN TRY_CAST(regexp_replace({c}, '\\.0$', '') AS INTEGER) END"
+    )
+
+
+def _dec_ok(c: str) -> str:
+    return f"regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?')"
+
+
+def _score(c: str, hi: int) -> str:
+    v = f"TRY_CAST({c} AS DOUBLE)"
+    return f"CASE WHEN {_dec_ok(c)} AND {v} BETWEEN 0 AND {hi} THEN {v} END"
+
+
+_SCORES = {
+    "review_scores_rating": 100,
+    "review_scores_accuracy": 10,
+    "review_scores_cleanliness": 10,
+    "review_scores_checkin": 10,
+    "review_scores_communication": 10,
+    "review_scores_value": 10,
+}
+
+_PRICE = (
+    "CASE WHEN " + _dec_ok("price") + " AND TRY_CAST(price AS DECIMAL(38,10)) BETWEEN 0 AND 10000 "
+    "THEN ROUND(TRY_CAST(price AS DECIMAL(38,10)), 2)::DECIMAL(18,2) END"
+)
+
+SILVER_LISTINGS_SELECT = f"""
+SELECT
+  listing_id::BIGINT AS listing_id,
+  scrape_id::BIGINT AS scrape_id,
+  TRY_STRPTIME(scraped_date, '%Y-%m-%d')::DATE AS scraped_date,
+  host_id::BIGINT AS host_id,
+  CASE WHEN {_missing('host_name')} THEN 'Unknown' ELSE host_name END AS host_name,
+  CASE WHEN regexp_full_match(host_since, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+       THEN TRY_STRPTIME(host_since, '%d/%m/%Y')::DATE END AS host_since,
+  CASE host_is_superhost WHEN 't' THEN TRUE WHEN 'f' THEN FALSE END AS host_is_superhost,
+  upper(CASE WHEN {_missing('host_neighbourhood')} THEN 'UNKNOWN' ELSE host_neighbourhood END)
+    AS host_neighbourhood,
+  listing_neighbourhood,
+  property_type,
+  room_type,
+  {_int('accommodates')} AS accommodates,
+  {_PRICE} AS price,
+  coalesce(has_availability = 't', FALSE) AS has_availability,
+  {_int('availability_30')} AS availability_30,
+  {_int('number_of_reviews')} AS number_of_reviews,
+  {", ".join(f"{_score(c, hi)} AS {c}" for c, hi in _SCORES.items())}
+FROM listing_scrapes
+WHERE listing_id IS NOT NULL
+"""
+
+_LISTING_COLS = (
+    "listing_id, scrape_id, scraped_date, host_id, host_name, host_since, host_is_superhost, "
+    "host_neighbourhood, listing_neighbourhood, property_type, room_type, accommodates, price, "
+    "has_availability, availability_30, number_of_reviews, review_scores_rating, "
+    "review_scores_accuracy, review_scores_cleanliness, review_scores_checkin, "
+    "review_scores_communication, review_scores_value"
+)
+
+# Shared CTEs: silver, latest scrape, the two facts and the dimensions.
+STAR_CTES = f"""
+silver AS ({SILVER_LISTINGS_SELECT}),
+latest AS (
+  SELECT {_LISTING_COLS}, month_year FROM (
+    SELECT *, date_trunc('month', scraped_date)::DATE AS month_year,
+      row_number() OVER (PARTITION BY listing_id, date_trunc('month', scraped_date)
+                         ORDER BY scraped_date DESC, scrape_id DESC) AS rn
+    FROM silver WHERE scraped_date IS NOT NULL) WHERE rn = 1
+),
+fact AS (
+  SELECT listing_id, host_id, date_trunc('month', scraped_date)::DATE AS month_year, price,
+    number_of_reviews, availability_30, (30 - availability_30)::INTEGER AS number_of_stays,
+    ((30 - availability_30) * price)::DECIMAL(29,2) AS estimated_revenue,
+    review_scores_rating, has_availability, listing_neighbourhood
+  FROM silver
+),
+fact_c AS (
+  SELECT listing_id, host_id, month_year, price, number_of_reviews, availability_30,
+    CASE WHEN has_availability THEN (30 - availability_30)::INTEGER END AS number_of_stays,
+    CASE WHEN has_availability THEN ((30 - availability_30) * price)::DECIMAL(29,2) END
+      AS estimated_revenue,
+    review_scores_rating, has_availability, listing_neighbourhood,
+    property_type, room_type, accommodates
+  FROM latest
+),
+dim_host AS (
+  SELECT DISTINCT host_id, host_name, host_neighbourhood, host_since, host_is_superhost
+  FROM silver WHERE host_id IS NOT NULL
+),
+dim_host_m AS (
+  SELECT host_id, host_name, host_neighbourhood, host_since, host_is_superhost, month_year FROM (
+    SELECT *, date_trunc('month', scraped_date)::DATE AS month_year,
+      row_number() OVER (PARTITION BY host_id, date_trunc('month', scraped_date)
+                         ORDER BY scraped_date DESC, listing_id DESC, scrape_id DESC) AS rn
+    FROM silver WHERE host_id IS NOT NULL AND scraped_date IS NOT NULL) WHERE rn = 1
+),
+dim_pt AS (
+  SELECT DISTINCT listing_id, property_type, room_type, accommodates
+  FROM silver WHERE property_type IS NOT NULL
+),
+sub AS (
+  SELECT trim(lga_name, ' ') AS lga_name, trim(suburb_name, ' ') AS suburb_name
+  FROM lga_suburbs WHERE lga_name IS NOT NULL AND suburb_name IS NOT NULL
+),
+dim_nb AS (SELECT DISTINCT lga_name, suburb_name FROM sub),
+codes AS (
+  SELECT TRY_CAST(trim(lga_code, ' ') AS INTEGER) AS lga_code,
+    trim(replace(lga_name, ')', ''), ' ') AS lga_name
+  FROM lga_codes
+  WHERE regexp_full_match(trim(lga_code, ' '), '[+-]?[0-9]+')
+    AND TRY_CAST(trim(lga_code, ' ') AS INTEGER) IS NOT NULL AND lga_name IS NOT NULL
+),
+g02 AS (
+  SELECT TRY_CAST(regexp_replace(lga_code_2016, '[^0-9]', '', 'g') AS INTEGER) AS lga_code,
+    {_int('median_age_persons')} AS median_age_persons,
+    {_int('median_mortgage_repay_monthly')} AS median_mortgage_repay_monthly,
+    {_int('median_rent_weekly')} AS median_rent_weekly
+  FROM census_g02 WHERE NOT {_missing('lga_code_2016')}
+),
+names AS (
+  SELECT DISTINCT name FROM (
+    SELECT listing_neighbourhood AS name FROM silver
+    UNION ALL SELECT host_neighbourhood FROM silver) WHERE name IS NOT NULL
+),
+keyed_codes AS (
+  SELECT trim(regexp_replace(upper(trim(lga_name, ' ')), ' \\([[:alpha:]]+\\)?$', ''), ' ') AS k,
+    lga_code FROM codes
+),
+bridge AS (
+  SELECT n.name, coalesce(s.code, l.code) AS lga_code,
+    (SELECT min(lga_name) FROM codes c WHERE c.lga_code = coalesce(s.code, l.code)) AS lga_name,
+    CASE WHEN s.code IS NOT NULL THEN 'suburb' WHEN l.code IS NOT NULL THEN 'lga_name' END
+      AS matched_by
+  FROM names n
+  LEFT JOIN (
+    SELECT trim(regexp_replace(upper(trim(sub.suburb_name, ' ')), ' \\([[:alpha:]]+\\)?$', ''), ' ')
+      AS k, min(kc.lga_code) AS code
+    FROM sub JOIN keyed_codes kc
+      ON kc.k = trim(regexp_replace(upper(trim(sub.lga_name, ' ')), ' \\([[:alpha:]]+\\)?$', ''), ' ')
+    GROUP BY 1
+  ) s ON s.k = trim(regexp_replace(upper(trim(n.name, ' ')), ' \\([[:alpha:]]+\\)?$', ''), ' ')
+  LEFT JOIN (SELECT k, min(lga_code) AS code FROM keyed_codes GROUP BY k) l
+    ON l.k = trim(regexp_replace(upper(trim(n.name, ' ')), ' \\([[:alpha:]]+\\)?$', ''), ' ')
+)
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + STAR_CTES + body
+
+
+def _pct(col: str, keys: str, null_keys_mask: str | None) -> str:
+    prev = f"lag({col}) OVER (PARTITION BY {keys} ORDER BY month_year)"
+    expr = (
+        f"CASE WHEN month_year IS NULL OR {prev} IS NULL OR {prev} = 0 THEN NULL "
+        f"ELSE ({col} - {prev}) * 100.0 / {prev} END"
+    )
+    if null_keys_mask:
+        expr = f"CASE WHEN {null_keys_mask} THEN NULL ELSE {expr} END"
+    return expr
+
+
+_MART_AGGS = """
+  count(*) FILTER (WHERE has_availability) AS active_listings,
+  count(*) FILTER (WHERE NOT has_availability) AS inactive_listings,
+  count(*) AS total_listings,
+  min(price) AS min_price, max(price) AS max_price,
+  quantile_cont(price::DOUBLE, 0.5) AS median_price,
+  avg(price::DOUBLE) AS avg_price,
+  count(DISTINCT j.host_id) AS distinct_hosts,
+  {rate} AS superhost_rate,
+  avg(review_scores_rating) AS avg_review_scores_rating,
+  sum(number_of_stays) FILTER (WHERE has_availability) AS total_stays,
+  avg(estimated_revenue::DOUBLE) {rev_filter} AS avg_estimated_revenue_per_active_listing
+"""
+
+_WRITTEN_RATE = "(count(*) FILTER (WHERE host_is_superhost) // count(DISTINCT j.host_id)) * 100"
+_CORRECTED_RATE = (
+    "count(DISTINCT j.host_id) FILTER (WHERE host_is_superhost) * 100.0 / count(DISTINCT j.host_id)"
+)
+
+_MART_OUT = (
+    "month_year, active_listings, inactive_listings, total_listings, min_price, max_price, "
+    "median_price, avg_price, distinct_hosts, superhost_rate, avg_review_scores_rating, "
+    "total_stays::BIGINT AS total_stays, avg_estimated_revenue_per_active_listing"
+)
+
+
+def _mart(keys: str, joined: str, rate: str, rev_filter: str, mask: str | None, extra: str = "") -> str:
+    aggs = _MART_AGGS.format(rate=rate, rev_filter=rev_filter)
+    grouped = f"SELECT {keys}, month_year, {aggs} {extra} FROM ({joined}) j GROUP BY ALL"
+    return _with(
+        f""",
+g AS ({grouped})
+SELECT {keys}, {_MART_OUT},
+  {_pct('active_listings', keys, mask)} AS pct_change_active_listings,
+  {_pct('inactive_listings', keys, mask)} AS pct_change_inactive_listings
+  {', estimated_revenue' if extra else ''}
+FROM g
+"""
+    )
+
+
+QUERIES: dict[str, str] = {
+    "silver_listings": SILVER_LISTINGS_SELECT,
+    "latest_scrape_per_listing_month": _with("SELECT * FROM latest"),
+    "fact_listings": _with("SELECT * FROM fact"),
+    "fact_listings_corrected": _with(
+        "SELECT * EXCLUDE (property_type, room_type, accommodates) FROM fact_c"
+    ),
+    "dim_host": _with("SELECT * FROM dim_host"),
+    "dim_listing": _with(
+        "SELECT DISTINCT listing_id, listing_neighbourhood, property_type, room_type, accommodates "
+        "FROM silver"
+    ),
+    "dim_property_type": _with("SELECT * FROM dim_pt"),
+    "dim_neighbourhood": _with("SELECT * FROM dim_nb"),
+    "silver_lga_codes": _with("SELECT * FROM codes"),
+    "silver_lga_suburbs": _with("SELECT * FROM sub"),
+    "area_lga_bridge": _with("SELECT name, lga_code, lga_name, matched_by FROM bridge"),
+    "mart_listing_neighbourhood": _mart(
+        "listing_neighbourhood",
+        "SELECT f.*, d.host_is_superhost FROM fact f JOIN dim_host d ON f.host_id = d.host_id",
+        _WRITTEN_RATE,
+        "",
+        "listing_neighbourhood IS NULL",
+    ),
+    "mart_listing_neighbourhood_corrected": _mart(
+        "listing_neighbourhood",
+        "SELECT f.*, d.host_is_superhost FROM fact_c f "
+        "JOIN dim_host_m d ON f.host_id = d.host_id AND f.month_year = d.month_year",
+        _CORRECTED_RATE,
+        "",
+        None,
+        ", sum(estimated_revenue)::DECIMAL(38,2) AS estimated_revenue",
+    ),
+    "mart_property_type": _mart(
+        "property_type, room_type, accommodates",
+        "SELECT f.* EXCLUDE (listing_id), p.*, d.host_is_superhost FROM fact f "
+        "JOIN dim_pt p ON f.listing_id = p.listing_id JOIN dim_host d ON f.host_id = d.host_id",
+        _WRITTEN_RATE,
+        "FILTER (WHERE has_availability)",
+        "property_type IS NULL OR room_type IS NULL OR accommodates IS NULL",
+    ),
+    "mart_property_type_corrected": _mart(
+        "property_type, room_type, accommodates",
+        "SELECT f.*, d.host_is_superhost FROM fact_c f "
+        "JOIN dim_host_m d ON f.host_id = d.host_id AND f.month_year = d.month_year",
+        _CORRECTED_RATE,
+        "",
+        None,
+        ", sum(estimated_revenue)::DECIMAL(38,2) AS estimated_revenue",
+    ),
+    "mart_host_neighbourhood": _with(
+        """
+SELECT n.lga_name AS host_neighbourhood_lga, f.month_year,
+  count(DISTINCT d.host_id) AS distinct_hosts,
+  sum(f.estimated_revenue)::DECIMAL(38,2) AS estimated_revenue,
+  CASE WHEN count(DISTINCT d.host_id) > 0
+       THEN sum(f.estimated_revenue)::DOUBLE / count(DISTINCT d.host_id) ELSE 0 END
+    AS estimated_revenue_per_host
+FROM fact f LEFT JOIN dim_host d ON f.host_id = d.host_id
+LEFT JOIN dim_nb n ON d.host_neighbourhood = n.suburb_name
+GROUP BY d.host_neighbourhood, n.lga_name, f.month_year
+"""
+    ),
+    "mart_host_neighbourhood_corrected": _with(
+        """
+SELECT b.lga_code, min(b.lga_name) AS host_neighbourhood_lga, f.month_year,
+  count(DISTINCT f.host_id) AS distinct_hosts,
+  count(*) FILTER (WHERE f.has_availability) AS active_listings,
+  sum(f.estimated_revenue)::DECIMAL(38,2) AS estimated_revenue,
+  sum(f.estimated_revenue)::DOUBLE / nullif(count(DISTINCT f.host_id), 0)
+    AS estimated_revenue_per_host
+FROM fact_c f LEFT JOIN dim_host_m d ON f.host_id = d.host_id AND f.month_year = d.month_year
+LEFT JOIN bridge b ON b.name = d.host_neighbourhood
+GROUP BY b.lga_code, f.month_year
+"""
+    ),
+    "host_lga_concentration_corrected": _with(
+        """
+SELECT f.host_id, count(DISTINCT f.listing_id) AS total_listings,
+  count(DISTINCT b.lga_code) AS distinct_lgas,
+  CASE WHEN count(DISTINCT b.lga_code) = 1 THEN 'Concentrated in one LGA'
+       ELSE 'Spread across multiple LGAs' END AS lga_distribution
+FROM fact_c f JOIN bridge b ON b.name = f.listing_neighbourhood
+WHERE f.host_id IS NOT NULL AND b.lga_code IS NOT NULL
+GROUP BY f.host_id HAVING count(DISTINCT f.listing_id) > 1
+"""
+    ),
+    "host_lga_concentration": _with(
+        """
+SELECT f.host_id, count(*) AS total_listings, count(DISTINCT n.lga_name) AS distinct_lgas,
+  CASE WHEN count(DISTINCT n.lga_name) = 1 THEN 'Concentrated in one LGA'
+       ELSE 'Spread across multiple LGAs' END AS lga_distribution
+FROM fact f JOIN dim_host d ON f.host_id = d.host_id
+JOIN dim_nb n ON f.listing_neighbourhood = n.suburb_name
+GROUP BY f.host_id HAVING count(*) > 1
+"""
+    ),
+    "lga_rent_vs_listing_revenue": _with(
+        """
+, per AS (
+  SELECT b.lga_code, count(*) FILTER (WHERE f.has_availability) AS active_listing_months,
+    sum(f.estimated_revenue) AS rev
+  FROM fact_c f JOIN bridge b ON b.name = f.listing_neighbourhood
+  WHERE b.lga_code IS NOT NULL AND f.month_year BETWEEN DATE '2020-05-01' AND DATE '2021-04-01'
+  GROUP BY b.lga_code)
+SELECT per.lga_code, active_listing_months,
+  rev::DOUBLE / nullif(active_listing_months, 0) AS revenue_per_active_listing,
+  g02.median_rent_weekly * 52.0 / 12.0 AS monthly_median_rent,
+  (rev::DOUBLE / nullif(active_listing_months, 0)) / (g02.median_rent_weekly * 52.0 / 12.0)
+    AS revenue_to_rent_ratio
+FROM per JOIN g02 ON g02.lga_code = per.lga_code WHERE g02.median_rent_weekly IS NOT NULL
+"""
+    ),
+    "top_hosts_by_revenue": _with(
+        """
+, per AS (
+  SELECT host_id, sum(estimated_revenue)::DECIMAL(38,2) AS estimated_revenue,
+    count(DISTINCT listing_id) AS listings
+  FROM fact_c WHERE host_id IS NOT NULL
+    AND month_year BETWEEN DATE '2020-05-01' AND DATE '2021-04-01'
+  GROUP BY host_id HAVING sum(estimated_revenue) IS NOT NULL)
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY estimated_revenue DESC, host_id))::INTEGER AS revenue_rank,
+    host_id, estimated_revenue, listings FROM per) WHERE revenue_rank <= 10
+"""
+    ),
+    "top_listings_per_neighbourhood": _with(
+        """
+, per AS (
+  SELECT listing_neighbourhood, listing_id, sum(estimated_revenue)::DECIMAL(38,2) AS estimated_revenue
+  FROM fact_c WHERE listing_neighbourhood IS NOT NULL
+    AND month_year BETWEEN DATE '2020-05-01' AND DATE '2021-04-01'
+  GROUP BY ALL HAVING sum(estimated_revenue) IS NOT NULL)
+SELECT * FROM (
+  SELECT *, (rank() OVER (PARTITION BY listing_neighbourhood ORDER BY estimated_revenue DESC))::INTEGER
+    AS revenue_rank FROM per) WHERE revenue_rank <= 3
+"""
+    ),
+    "host_portfolio_monthly": _with(
+        """
+SELECT host_id, month_year, count(DISTINCT listing_id) AS listings,
+  count(*) FILTER (WHERE has_availability) AS active_listings,
+  count(DISTINCT listing_neighbourhood) AS neighbourhoods,
+  sum(estimated_revenue)::DECIMAL(38,2) AS estimated_revenue
+FROM fact_c WHERE host_id IS NOT NULL GROUP BY ALL
+"""
+    ),
+    "multi_scrape_listing_months": """
+SELECT listing_id, m AS month_year, count(DISTINCT scrape_id) AS scrape_runs, count(*) AS row_count
+FROM (SELECT listing_id, scrape_id,
+        date_trunc('month', TRY_STRPTIME(scraped_date, '%Y-%m-%d'))::DATE AS m
+      FROM listing_scrapes WHERE listing_id IS NOT NULL)
+WHERE m IS NOT NULL GROUP BY ALL HAVING count(DISTINCT scrape_id) > 1
+""",
+    "raw_duplicate_rows": """
+SELECT listing_id, scrape_id, source_file, count(*) AS copies
+FROM listing_scrapes GROUP BY ALL HAVING count(*) > 1
+""".replace("GROUP BY ALL", "GROUP BY " + ", ".join(
+        "listing_id scrape_id scraped_date host_id host_name host_since host_is_superhost "
+        "host_neighbourhood listing_neighbourhood property_type room_type accommodates price "
+        "has_availability availability_30 number_of_reviews review_scores_rating "
+        "review_scores_accuracy review_scores_cleanliness review_scores_checkin "
+        "review_scores_communication review_scores_value source_file".split()
+    )),
+}
 
 
 def all_queries() -> dict[str, str]:
