@@ -110,12 +110,18 @@ def approx_price_quantiles(fact_corrected: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def approx_distinct_hosts(fact_corrected: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct hosts and listings per neighbourhood (HyperLogLog++ sketches)."""
+def approx_distinct_hosts(fact_corrected: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct hosts and listings per neighbourhood.
+
+    DataSketches HLL sketches keep at most 2^lg_config_k small registers per
+    group whatever its size (relative error about 0.8% at the default), and
+    count small groups exactly from their hash coupons, so the estimate stays
+    within a few percent for every group, large or small.
+    """
     return fact_corrected.groupBy("listing_neighbourhood").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("host_id", rsd).alias("approx_hosts"),
-        F.approx_count_distinct("listing_id", rsd).alias("approx_listings"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("host_id", lg_config_k)).alias("approx_hosts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("listing_id", lg_config_k)).alias("approx_listings"),
     )
 
 

@@ -23,8 +23,15 @@ from pyspark.sql import functions as F
 
 from staylake.operators.trends import period_change
 
-ACTIVE = F.col("has_availability")
-INACTIVE = ~F.col("has_availability")
+
+
+def _active() -> Column:
+    return F.col("has_availability")
+
+
+def _inactive() -> Column:
+    return ~F.col("has_availability")
+
 
 MART_METRICS = (
     "active_listings",
@@ -72,10 +79,10 @@ def weighted_mart_aggregates(weight: Column, revenue_rows: Column | None) -> lis
     """
     price = F.col("price")
     return [
-        F.coalesce(_weighted_sum(weight, F.lit(1), ACTIVE), F.lit(0))
+        F.coalesce(_weighted_sum(weight, F.lit(1), _active()), F.lit(0))
         .cast("long")
         .alias("active_listings"),
-        F.coalesce(_weighted_sum(weight, F.lit(1), INACTIVE), F.lit(0))
+        F.coalesce(_weighted_sum(weight, F.lit(1), _inactive()), F.lit(0))
         .cast("long")
         .alias("inactive_listings"),
         F.sum(weight).cast("long").alias("total_listings"),
@@ -86,7 +93,7 @@ def weighted_mart_aggregates(weight: Column, revenue_rows: Column | None) -> lis
         F.count_distinct("host_id").alias("distinct_hosts"),
         F.sum("k_super_row").alias("_superhost_rows"),
         _weighted_mean(F.col("review_scores_rating"), weight).alias("avg_review_scores_rating"),
-        _weighted_sum(F.col("number_of_stays"), weight, ACTIVE).cast("long").alias("total_stays"),
+        _weighted_sum(F.col("number_of_stays"), weight, _active()).cast("long").alias("total_stays"),
         _weighted_mean(F.col("estimated_revenue"), weight, revenue_rows).alias(
             "avg_estimated_revenue_per_active_listing"
         ),
@@ -137,7 +144,7 @@ def mart_property_type(
         .withColumn("k_super_row", F.col("k_super"))
     )
     agg = joined.groupBy(*keys, "month_year").agg(
-        *weighted_mart_aggregates(F.col("k"), revenue_rows=ACTIVE)
+        *weighted_mart_aggregates(F.col("k"), revenue_rows=_active())
     )
     agg = agg.withColumn("superhost_rate", _as_written_rate())
     return _finish(agg, keys, mask_null_keys=True)
@@ -147,8 +154,8 @@ def corrected_aggregates() -> list[Column]:
     """Mart measures over joined rows that are one per listing and month."""
     price = F.col("price")
     return [
-        F.count_if(ACTIVE).alias("active_listings"),
-        F.count_if(INACTIVE).alias("inactive_listings"),
+        F.count_if(_active()).alias("active_listings"),
+        F.count_if(_inactive()).alias("inactive_listings"),
         F.count(F.lit(1)).alias("total_listings"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
@@ -159,7 +166,7 @@ def corrected_aggregates() -> list[Column]:
             "_superhost_hosts"
         ),
         F.avg("review_scores_rating").alias("avg_review_scores_rating"),
-        F.sum(F.when(ACTIVE, F.col("number_of_stays"))).cast("long").alias("total_stays"),
+        F.sum(F.when(_active(), F.col("number_of_stays"))).cast("long").alias("total_stays"),
         F.avg(F.col("estimated_revenue").cast("double")).alias(
             "avg_estimated_revenue_per_active_listing"
         ),
@@ -256,7 +263,7 @@ def mart_host_neighbourhood_corrected(
     agg = joined.groupBy("lga_code", "month_year").agg(
         F.first("lga_name", ignorenulls=True).alias("host_neighbourhood_lga"),
         F.count_distinct("host_id").alias("distinct_hosts"),
-        F.count_if(ACTIVE).alias("active_listings"),
+        F.count_if(_active()).alias("active_listings"),
         F.sum("estimated_revenue").cast("decimal(38,2)").alias("estimated_revenue"),
     )
     return agg.select(
