@@ -56,6 +56,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def spread_if_few_files(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when the input has fewer files than cores.
+
+    A landing extract delivered as one file (or one Parquet row group) is read
+    by a single task, which would then do all the text parsing alone. A
+    round-robin repartition lets every core parse. Inputs of many files, as
+    at scale, are already parallel and are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 class RawTables:
     """The five raw tables of one landing folder, read lazily on first use."""
 
@@ -68,7 +82,7 @@ class RawTables:
 
     @property
     def listings(self) -> DataFrame:
-        return self.table(LISTINGS)
+        return spread_if_few_files(self.table(LISTINGS))
 
     @property
     def lga_codes(self) -> DataFrame:
