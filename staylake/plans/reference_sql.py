@@ -136,9 +136,25 @@ g02 AS (
   SELECT TRY_CAST(regexp_replace(lga_code_2016, '[^0-9]', '', 'g') AS INTEGER) AS lga_code,
     {_int('median_age_persons')} AS median_age_persons,
     {_int('median_mortgage_repay_monthly')} AS median_mortgage_repay_monthly,
-    {_int('median_rent_weekly')} AS median_rent_weekly
+    {_int('median_rent_weekly')} AS median_rent_weekly,
+    {_int('median_tot_prsnl_inc_weekly')} AS median_tot_prsnl_inc_weekly,
+    {_int('median_tot_fam_inc_weekly')} AS median_tot_fam_inc_weekly,
+    CASE WHEN {_dec_ok('average_num_psns_per_bedroom')}
+         THEN TRY_CAST(average_num_psns_per_bedroom AS DOUBLE) END AS average_num_psns_per_bedroom,
+    {_int('median_tot_hhd_inc_weekly')} AS median_tot_hhd_inc_weekly,
+    CASE WHEN {_dec_ok('average_household_size')}
+         THEN TRY_CAST(average_household_size AS DOUBLE) END AS average_household_size
   FROM census_g02 WHERE NOT {_missing('lga_code_2016')}
 ),
+g01 AS (
+  SELECT TRY_CAST(regexp_replace(lga_code_2016, '[^0-9]', '', 'g') AS INTEGER) AS lga_code,
+    {_int('tot_p_m')} AS total_population_male,
+    {_int('tot_p_f')} AS total_population_female,
+    {_int('tot_p_p')} AS total_population_persons,
+    {_int('count_psns_occ_priv_dwgs_p')} AS occupied_private_dwellings,
+    {_int('count_persons_other_dwgs_p')} AS other_dwellings
+  FROM census_g01 WHERE NOT {_missing('lga_code_2016')} AND NOT {_missing('tot_p_p')}
+),
 names AS (
   SELECT DISTINCT name FROM (
     SELECT listing_neighbourhood AS name FROM silver
@@ -223,6 +239,53 @@ FROM g
     )
 
 
+_WINDOW = "month_year BETWEEN DATE '2020-05-01' AND DATE '2021-04-01'"
+
+_MART_LN_C = (
+    "SELECT listing_neighbourhood, month_year, "
+    "count(*) FILTER (WHERE has_availability) AS active_listings, "
+    "avg(estimated_revenue::DOUBLE) AS avg_rev, sum(estimated_revenue) AS estimated_revenue "
+    "FROM fact_c f JOIN dim_host_m d USING (host_id, month_year) GROUP BY ALL"
+)
+
+_MART_HN_C = (
+    "SELECT b.lga_code, min(b.lga_name) AS lga, f.month_year, "
+    "count(*) FILTER (WHERE f.has_availability) AS active_listings, "
+    "sum(f.estimated_revenue) AS estimated_revenue "
+    "FROM fact_c f LEFT JOIN dim_host_m d ON f.host_id = d.host_id AND f.month_year = d.month_year "
+    "LEFT JOIN bridge b ON b.name = d.host_neighbourhood GROUP BY b.lga_code, f.month_year"
+)
+
+_REV_AGE = f"""
+, mart AS ({_MART_LN_C}),
+per AS (
+  SELECT listing_neighbourhood AS neighbourhood,
+    sum(estimated_revenue)::DOUBLE / nullif(sum(active_listings), 0) AS revenue_per_active_listing
+  FROM mart WHERE listing_neighbourhood IS NOT NULL AND {_WINDOW} GROUP BY 1),
+ra AS (
+  SELECT per.neighbourhood, b.lga_code, per.revenue_per_active_listing, g02.median_age_persons
+  FROM per JOIN bridge b ON b.name = per.neighbourhood JOIN g02 ON g02.lga_code = b.lga_code
+  WHERE b.lga_code IS NOT NULL AND g02.median_age_persons IS NOT NULL)
+"""
+
+_COVERAGE = f"""
+, w AS (SELECT * FROM fact_c WHERE {_WINDOW} AND host_id IS NOT NULL),
+single AS (SELECT host_id FROM w GROUP BY host_id HAVING count(DISTINCT listing_id) = 1),
+per_host AS (
+  SELECT w.host_id, b.lga_code, sum(w.estimated_revenue) AS annual_revenue
+  FROM w JOIN single USING (host_id) JOIN bridge b ON b.name = w.listing_neighbourhood
+  WHERE b.lga_code IS NOT NULL GROUP BY ALL),
+cov AS (
+  SELECT p.lga_code, (SELECT min(lga_name) FROM codes c WHERE c.lga_code = p.lga_code) AS lga_name,
+    count(*) AS total_single_listing_hosts,
+    count(*) FILTER (WHERE coalesce(annual_revenue >= 12 * median_mortgage_repay_monthly, FALSE))
+      AS hosts_covering_mortgage
+  FROM per_host p JOIN g02 ON g02.lga_code = p.lga_code GROUP BY p.lga_code),
+cov_pct AS (
+  SELECT *, round(hosts_covering_mortgage * 100.0 / total_single_listing_hosts, 2)::DECIMAL(5,2)
+    AS coverage_percentage FROM cov)
+"""
+
 QUERIES: dict[str, str] = {
     "silver_listings": SILVER_LISTINGS_SELECT,
     "latest_scrape_per_listing_month": _with("SELECT * FROM latest"),
@@ -370,6 +433,130 @@ SELECT host_id, month_year, count(DISTINCT listing_id) AS listings,
 FROM fact_c WHERE host_id IS NOT NULL GROUP BY ALL
 """
     ),
+    "silver_census_g01": _with("SELECT * FROM g01"),
+    "silver_census_g02": _with(
+        "SELECT lga_code, median_age_persons, median_mortgage_repay_monthly, "
+        "median_tot_prsnl_inc_weekly, median_rent_weekly, median_tot_fam_inc_weekly, "
+        "average_num_psns_per_bedroom, median_tot_hhd_inc_weekly, average_household_size FROM g02"
+    ),
+    "revenue_vs_median_age": _with(_REV_AGE + " SELECT * FROM ra"),
+    "revenue_age_correlation": _with(
+        _REV_AGE
+        + """
+SELECT count(*) AS pairs,
+  CASE WHEN count(*) >= 2 AND stddev_pop(median_age_persons) > 0
+            AND stddev_pop(revenue_per_active_listing) > 0
+       THEN covar_pop(median_age_persons, revenue_per_active_listing)
+            / (stddev_pop(median_age_persons) * stddev_pop(revenue_per_active_listing)) END
+    AS correlation
+FROM ra WHERE revenue_per_active_listing IS NOT NULL AND median_age_persons IS NOT NULL
+"""
+    ),
+    "top_bottom_lga_demographics": _with(
+        f"""
+, mart AS ({_MART_HN_C}),
+scored AS (
+  SELECT lga_code, min(lga) AS lga,
+    sum(estimated_revenue)::DOUBLE / nullif(sum(active_listings), 0) AS revenue_per_active_listing
+  FROM mart WHERE lga_code IS NOT NULL AND {_WINDOW} GROUP BY lga_code),
+valid AS (SELECT * FROM scored WHERE revenue_per_active_listing IS NOT NULL),
+picked AS (
+  (SELECT 'top' AS rank_group, * FROM valid ORDER BY revenue_per_active_listing DESC, lga_code LIMIT 3)
+  UNION ALL
+  (SELECT 'bottom', * FROM valid ORDER BY revenue_per_active_listing ASC, lga_code LIMIT 3))
+SELECT rank_group, p.lga_code, lga, revenue_per_active_listing, total_population_male,
+  total_population_female, median_age_persons, average_household_size
+FROM picked p JOIN g01 ON g01.lga_code = p.lga_code JOIN g02 ON g02.lga_code = p.lga_code
+"""
+    ),
+    "best_listing_type": _with(
+        f"""
+, mart AS ({_MART_LN_C}),
+top5 AS (
+  SELECT listing_neighbourhood FROM (
+    SELECT listing_neighbourhood, avg(avg_rev) AS m FROM mart
+    WHERE {_WINDOW} AND listing_neighbourhood IS NOT NULL GROUP BY 1)
+  WHERE m IS NOT NULL ORDER BY m DESC, listing_neighbourhood LIMIT 5),
+stays AS (
+  SELECT listing_neighbourhood, property_type, room_type, accommodates,
+    sum(number_of_stays)::BIGINT AS total_stays
+  FROM fact_c WHERE {_WINDOW} AND listing_neighbourhood IN (SELECT * FROM top5)
+  GROUP BY ALL HAVING sum(number_of_stays) IS NOT NULL)
+SELECT * EXCLUDE (r) FROM (
+  SELECT *, rank() OVER (PARTITION BY listing_neighbourhood ORDER BY total_stays DESC) AS r FROM stays)
+WHERE r = 1
+"""
+    ),
+    "mortgage_coverage_by_lga": _with(_COVERAGE + " SELECT * FROM cov_pct"),
+    "mortgage_coverage": _with(
+        _COVERAGE + " SELECT * FROM cov_pct ORDER BY coverage_percentage DESC, lga_code LIMIT 1"
+    ),
+    "lga_monthly_occupancy": _with(
+        """
+SELECT b.lga_code, f.month_year,
+  count(*) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30) AS active_listings,
+  coalesce(sum(number_of_stays) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30), 0)::BIGINT
+    AS booked_nights,
+  30 * count(*) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30) AS available_nights,
+  coalesce(sum(number_of_stays) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30), 0)::DOUBLE
+    / nullif(30 * count(*) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30), 0)
+    AS occupancy_rate
+FROM fact_c f LEFT JOIN bridge b ON b.name = f.listing_neighbourhood GROUP BY b.lga_code, f.month_year
+"""
+    ),
+    "review_scores_by_neighbourhood": _with(
+        """
+, newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY month_year DESC) AS rn
+                 FROM latest) WHERE rn = 1)
+SELECT listing_neighbourhood, count(*) AS listings, count(review_scores_rating) AS rated_listings,
+  avg(review_scores_rating) AS avg_rating, avg(review_scores_accuracy) AS avg_accuracy,
+  avg(review_scores_cleanliness) AS avg_cleanliness, avg(review_scores_checkin) AS avg_checkin,
+  avg(review_scores_communication) AS avg_communication, avg(review_scores_value) AS avg_value
+FROM newest GROUP BY listing_neighbourhood
+"""
+    ),
+    "listing_lifecycle": _with(
+        """
+SELECT listing_id, min(month_year) AS first_month, max(month_year) AS last_month,
+  count(DISTINCT month_year) AS months_present,
+  (date_diff('month', min(month_year), max(month_year)) + 1 - count(DISTINCT month_year))::BIGINT
+    AS gap_months,
+  max(month_year) = (SELECT max(month_year) FROM fact_c) AS still_listed
+FROM fact_c GROUP BY listing_id
+"""
+    ),
+    "superhost_transitions": _with(
+        """
+SELECT host_id, month_year, CASE WHEN host_is_superhost THEN 'gained' ELSE 'lost' END AS change
+FROM (SELECT *, lag(host_is_superhost) OVER (PARTITION BY host_id ORDER BY month_year) AS prev
+      FROM dim_host_m WHERE host_is_superhost IS NOT NULL)
+WHERE prev IS NOT NULL AND prev <> host_is_superhost
+"""
+    ),
+    "snapshot_listings": _with(
+        """
+, marked AS (
+  SELECT listing_id, price, availability_30, number_of_reviews, review_scores_rating, month_year,
+    lag(month_year) OVER w IS NULL
+    OR lag(price) OVER w IS DISTINCT FROM price
+    OR lag(availability_30) OVER w IS DISTINCT FROM availability_30
+    OR lag(number_of_reviews) OVER w IS DISTINCT FROM number_of_reviews
+    OR lag(review_scores_rating) OVER w IS DISTINCT FROM review_scores_rating AS opens
+  FROM latest WINDOW w AS (PARTITION BY listing_id ORDER BY month_year))
+SELECT listing_id, price, availability_30, number_of_reviews, review_scores_rating,
+  month_year AS valid_from,
+  lead(month_year) OVER (PARTITION BY listing_id ORDER BY month_year) AS valid_to
+FROM marked WHERE opens
+"""
+    ),
+    "late_scrape_rows": """
+SELECT listing_id, scrape_id, source_file, d AS scraped_date, date_trunc('month', d)::DATE AS scraped_month,
+  make_date(substr(source_file, 4, 4)::INT, substr(source_file, 1, 2)::INT, 1) AS file_month
+FROM (SELECT *, TRY_STRPTIME(scraped_date, '%Y-%m-%d')::DATE AS d FROM listing_scrapes)
+WHERE d IS NOT NULL
+  AND date_trunc('month', d)::DATE <> make_date(substr(source_file, 4, 4)::INT, substr(source_file, 1, 2)::INT, 1)
+""",
     "multi_scrape_listing_months": """
 SELECT listing_id, m AS month_year, count(DISTINCT scrape_id) AS scrape_runs, count(*) AS row_count
 FROM (SELECT listing_id, scrape_id,
