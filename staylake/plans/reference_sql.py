@@ -577,5 +577,244 @@ FROM listing_scrapes GROUP BY ALL HAVING count(*) > 1
 }
 
 
+
+_FILE_MONTH = "make_date(substr(source_file, 4, 4)::INT, substr(source_file, 1, 2)::INT, 1)"
+_RAW_COLUMNS = (
+    "listing_id, scrape_id, scraped_date, host_id, host_name, host_since, host_is_superhost, "
+    "host_neighbourhood, listing_neighbourhood, property_type, room_type, accommodates, price, "
+    "has_availability, availability_30, number_of_reviews, review_scores_rating, "
+    "review_scores_accuracy, review_scores_cleanliness, review_scores_checkin, "
+    "review_scores_communication, review_scores_value, source_file"
+)
+_RAW_WITH_MONTH = f"SELECT {_RAW_COLUMNS}, {_FILE_MONTH} AS load_month FROM listing_scrapes"
+
+
+def _present(c: str) -> str:
+    return f"NOT {_missing(c)}"
+
+
+def _out(c: str, lo: int, hi: int, parsed: str) -> str:
+    return f"({parsed} IS NOT NULL AND NOT ({parsed} BETWEEN {lo} AND {hi}))"
+
+
+_DEC = "TRY_CAST({c} AS DOUBLE)"
+_RULES = f"""
+CASE
+  WHEN listing_id IS NULL THEN 'missing_listing_id'
+  WHEN TRY_STRPTIME(scraped_date, '%Y-%m-%d') IS NULL THEN 'bad_scraped_date'
+  WHEN {_present('host_since')} AND NOT coalesce(regexp_full_match(host_since, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+       AND TRY_STRPTIME(host_since, '%d/%m/%Y') IS NOT NULL, FALSE) THEN 'bad_host_since'
+  WHEN ({_present('host_is_superhost')} AND host_is_superhost NOT IN ('t', 'f'))
+    OR ({_present('has_availability')} AND has_availability NOT IN ('t', 'f')) THEN 'bad_flag'
+  WHEN ({_present('accommodates')} AND NOT regexp_full_match(accommodates, '[0-9]+(\.0)?'))
+    OR ({_present('availability_30')} AND NOT regexp_full_match(availability_30, '[0-9]+(\.0)?'))
+    OR ({_present('number_of_reviews')} AND NOT regexp_full_match(number_of_reviews, '[0-9]+(\.0)?'))
+    THEN 'bad_integer'
+  WHEN {_present('price')} AND (NOT {_dec_ok('price')}
+    OR NOT TRY_CAST(price AS DECIMAL(38,10)) BETWEEN 0 AND 10000) THEN 'bad_price'
+  WHEN {_out('availability_30', 0, 30, _int('availability_30'))} THEN 'bad_availability'
+  WHEN ({_present('review_scores_rating')} AND NOT {_dec_ok('review_scores_rating')})
+    OR {_out('r', 0, 100, f"CASE WHEN {_dec_ok('review_scores_rating')} THEN TRY_CAST(review_scores_rating AS DOUBLE) END")}
+    {''.join(f" OR {_out(c, 0, 10, f'CASE WHEN {_dec_ok(c)} THEN TRY_CAST({c} AS DOUBLE) END')}" for c in list(_SCORES)[1:])}
+    THEN 'bad_score'
+END
+"""
+
+
+def _violation_rows() -> str:
+    checks = [("listing_id", "not_null", "listing_id IS NULL")]
+    checks.append(("scraped_date", "unparseable", f"{_present('scraped_date')} AND TRY_STRPTIME(scraped_date, '%Y-%m-%d') IS NULL"))
+    checks.append(("host_since", "unparseable", f"{_present('host_since')} AND NOT coalesce(regexp_full_match(host_since, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND TRY_STRPTIME(host_since, '%d/%m/%Y') IS NOT NULL, FALSE)"))
+    for c in ("host_is_superhost", "has_availability"):
+        checks.append((c, "unparseable", f"{_present(c)} AND {c} NOT IN ('t', 'f')"))
+    for c in ("accommodates", "availability_30", "number_of_reviews"):
+        checks.append((c, "unparseable", f"{_present(c)} AND NOT regexp_full_match({c}, '[0-9]+(\\.0)?')"))
+    for c in ["price", *_SCORES]:
+        checks.append((c, "unparseable", f"{_present(c)} AND NOT {_dec_ok(c)}"))
+    checks.append(("price", "out_of_range", f"{_dec_ok('price')} AND NOT TRY_CAST(price AS DECIMAL(38,10)) BETWEEN 0 AND 10000"))
+    checks.append(("availability_30", "out_of_range", _out("a", 0, 30, _int("availability_30"))))
+    for c, hi in _SCORES.items():
+        checks.append((c, "out_of_range", f"{_dec_ok(c)} AND NOT TRY_CAST({c} AS DOUBLE) BETWEEN 0 AND {hi}"))
+    parts = [
+        f"SELECT '{c}' AS column_name, '{r}' AS rule, count(*) FILTER (WHERE coalesce({cond}, FALSE)) AS violations FROM listing_scrapes"
+        for c, r, cond in checks
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+_AGE_BANDS = (
+    "age_0_4_yr", "age_5_14_yr", "age_15_19_yr", "age_20_24_yr", "age_25_34_yr", "age_35_44_yr",
+    "age_45_54_yr", "age_55_64_yr", "age_65_74_yr", "age_75_84_yr", "age_85ov",
+)
+
+_AGES = "\nUNION ALL\n".join(
+    f"SELECT TRY_CAST(regexp_replace(lga_code_2016, '[^0-9]', '', 'g') AS INTEGER) AS lga_code, "
+    f"'{b}' AS band, ({_int(b + '_p')})::BIGINT AS persons FROM census_g01"
+    for b in _AGE_BANDS
+)
+
+QUERIES.update(
+    {
+        "load_monthly_listings": _RAW_WITH_MONTH,
+        "reload_listing_month": _RAW_WITH_MONTH,
+        "ingest_listings_stream": _RAW_WITH_MONTH,
+        "fact_month_rebuild": QUERIES["fact_listings"],
+        "snapshot_listings_incremental": QUERIES["snapshot_listings"],
+        "streaming_snapshot_listings": QUERIES["snapshot_listings"],
+        "streaming_neighbourhood_month_counts": _with(
+            """
+SELECT listing_neighbourhood, date_trunc('month', scraped_date)::DATE AS month_year,
+  count(*) AS row_count, count(*) FILTER (WHERE has_availability) AS active_rows
+FROM silver WHERE scraped_date IS NOT NULL GROUP BY ALL
+"""
+        ),
+        "dim_host_monthly": _with("SELECT * FROM dim_host_m"),
+        "quarantine_listing_rows": f"""
+SELECT listing_id, scrape_id, source_file, reason FROM (SELECT *, {_RULES} AS reason FROM listing_scrapes)
+WHERE reason IS NOT NULL
+""",
+        "column_rule_violations": _violation_rows(),
+        "load_reconciliation": f"""
+SELECT source_file, count(*) AS rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listing_scrapes d WHERE d.source_file = l.source_file)) AS repeated_rows,
+  count(listing_id) AS silver_rows, count(DISTINCT listing_id) AS distinct_listings,
+  count(*) FILTER (WHERE date_trunc('month', TRY_STRPTIME(scraped_date, '%Y-%m-%d'))::DATE <> {_FILE_MONTH}) AS late_rows
+FROM listing_scrapes l GROUP BY source_file
+""",
+        "lga_age_distribution": f"""
+WITH a AS ({_AGES})
+SELECT lga_code, band, persons,
+  persons::DOUBLE / nullif(sum(persons) OVER (PARTITION BY lga_code), 0) AS share
+FROM a WHERE lga_code IS NOT NULL
+""",
+        "listing_churn_by_month": _with(
+            """
+, p AS (SELECT DISTINCT listing_id, month_year FROM fact_c),
+m AS (
+  SELECT month_year,
+    lag(month_year) OVER (PARTITION BY listing_id ORDER BY month_year) AS prev,
+    lead(month_year) OVER (PARTITION BY listing_id ORDER BY month_year) AS nxt
+  FROM p),
+per AS (
+  SELECT month_year, count(*) AS listings, count(*) FILTER (WHERE prev IS NULL) AS new_listings,
+    count(*) FILTER (WHERE prev = month_year - INTERVAL 1 MONTH) AS continuing,
+    count(*) FILTER (WHERE prev < month_year - INTERVAL 1 MONTH) AS "returning"
+  FROM m GROUP BY month_year),
+dep AS (
+  SELECT (month_year + INTERVAL 1 MONTH)::DATE AS month_year, count(*) AS departed
+  FROM m WHERE nxt IS NULL OR nxt > month_year + INTERVAL 1 MONTH GROUP BY 1)
+SELECT per.month_year, listings, new_listings, continuing, "returning", coalesce(departed, 0) AS departed
+FROM per LEFT JOIN dep USING (month_year)
+"""
+        ),
+        "neighbourhood_rolling_stays": _with(
+            """
+, g AS (
+  SELECT listing_neighbourhood, month_year, coalesce(sum(number_of_stays), 0)::BIGINT AS total_stays
+  FROM fact_c GROUP BY ALL)
+SELECT a.listing_neighbourhood, a.month_year, a.total_stays,
+  (SELECT sum(b.total_stays) FROM g b
+   WHERE b.listing_neighbourhood IS NOT DISTINCT FROM a.listing_neighbourhood
+     AND b.month_year BETWEEN a.month_year - INTERVAL 2 MONTH AND a.month_year)::BIGINT AS rolling_3m_stays
+FROM g a
+"""
+        ),
+        "neighbourhood_month_gaps": _with(
+            """
+, span AS (
+  SELECT listing_neighbourhood, min(month_year) AS f, max(month_year) AS l
+  FROM fact_c WHERE listing_neighbourhood IS NOT NULL GROUP BY 1),
+months AS (
+  SELECT listing_neighbourhood, unnest(generate_series(f, l, INTERVAL 1 MONTH))::DATE AS missing_month
+  FROM span)
+SELECT * FROM months m WHERE NOT EXISTS (
+  SELECT 1 FROM fact_c f WHERE f.listing_neighbourhood = m.listing_neighbourhood
+    AND f.month_year = m.missing_month)
+"""
+        ),
+        "listing_price_changes": _with(
+            """
+, marked AS (
+  SELECT listing_id, price, availability_30, number_of_reviews, review_scores_rating, month_year,
+    lag(month_year) OVER w IS NULL
+    OR lag(price) OVER w IS DISTINCT FROM price
+    OR lag(availability_30) OVER w IS DISTINCT FROM availability_30
+    OR lag(number_of_reviews) OVER w IS DISTINCT FROM number_of_reviews
+    OR lag(review_scores_rating) OVER w IS DISTINCT FROM review_scores_rating AS opens
+  FROM latest WINDOW w AS (PARTITION BY listing_id ORDER BY month_year)),
+v AS (
+  SELECT listing_id, month_year AS valid_from, price,
+    lag(price) OVER (PARTITION BY listing_id ORDER BY month_year) AS old_price,
+    row_number() OVER (PARTITION BY listing_id ORDER BY month_year) AS n
+  FROM marked WHERE opens)
+SELECT listing_id, valid_from AS changed_on, old_price, price AS new_price,
+  CASE WHEN old_price IS NULL OR price IS NULL OR old_price = 0 THEN NULL
+       ELSE (price - old_price)::DOUBLE * 100 / old_price::DOUBLE END AS pct_change
+FROM v WHERE n > 1 AND old_price IS DISTINCT FROM price
+"""
+        ),
+        "listing_history_as_of": _with(
+            """
+, marked AS (
+  SELECT listing_id, price, availability_30, number_of_reviews, review_scores_rating, month_year,
+    lag(month_year) OVER w IS NULL
+    OR lag(price) OVER w IS DISTINCT FROM price
+    OR lag(availability_30) OVER w IS DISTINCT FROM availability_30
+    OR lag(number_of_reviews) OVER w IS DISTINCT FROM number_of_reviews
+    OR lag(review_scores_rating) OVER w IS DISTINCT FROM review_scores_rating AS opens
+  FROM latest WINDOW w AS (PARTITION BY listing_id ORDER BY month_year)),
+h AS (
+  SELECT *, month_year AS valid_from,
+    lead(month_year) OVER (PARTITION BY listing_id ORDER BY month_year) AS valid_to
+  FROM marked WHERE opens)
+SELECT f.listing_id, f.month_year, h.valid_from AS version_valid_from, h.price AS hist_price,
+  h.availability_30 AS hist_availability_30, h.number_of_reviews AS hist_number_of_reviews,
+  h.review_scores_rating AS hist_review_scores_rating
+FROM fact_c f JOIN h ON f.listing_id = h.listing_id AND h.valid_from <= f.month_year
+  AND (h.valid_to IS NULL OR f.month_year < h.valid_to)
+"""
+        ),
+    }
+)
+
+
+QUERIES.update(
+    {
+        "silver_layer_build": _with(
+            """
+SELECT 'silver_listings' AS table_name, count(*) AS row_count FROM silver
+UNION ALL SELECT 'silver_census_g01', count(*) FROM g01
+UNION ALL SELECT 'silver_census_g02', count(*) FROM g02
+UNION ALL SELECT 'silver_lga_codes', count(*) FROM codes
+UNION ALL SELECT 'silver_lga_suburbs', count(*) FROM sub
+"""
+        ),
+        "key_integrity_check": _with(
+            """
+SELECT 'duplicate_listing_month' AS check_name, count(*) AS violations FROM (
+  SELECT listing_id, month_year FROM fact GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'dim_host_duplicate_key', count(*) FROM (
+  SELECT host_id FROM dim_host GROUP BY host_id HAVING count(*) > 1)
+UNION ALL SELECT 'dim_property_type_duplicate_key', count(*) FROM (
+  SELECT listing_id FROM dim_pt GROUP BY listing_id HAVING count(*) > 1)
+UNION ALL SELECT 'fact_orphan_host', count(*) FROM fact f
+  WHERE f.host_id IS NULL OR f.host_id NOT IN (SELECT host_id FROM dim_host)
+UNION ALL SELECT 'fact_unmapped_neighbourhood', count(*) FROM fact f
+  WHERE f.listing_neighbourhood IS NULL OR f.listing_neighbourhood NOT IN (
+    SELECT name FROM bridge WHERE lga_code IS NOT NULL)
+UNION ALL SELECT 'suburb_in_several_lgas', count(*) FROM (
+  SELECT suburb_name FROM sub GROUP BY suburb_name HAVING count(DISTINCT lga_name) > 1)
+UNION ALL SELECT 'census_unknown_lga', count(*) FROM (
+  SELECT DISTINCT lga_code FROM g02 WHERE lga_code IS NOT NULL
+    AND lga_code NOT IN (SELECT lga_code FROM codes))
+UNION ALL SELECT 'lga_without_census', count(*) FROM (
+  SELECT DISTINCT lga_code FROM codes WHERE lga_code IS NOT NULL
+    AND lga_code NOT IN (SELECT lga_code FROM g02 WHERE lga_code IS NOT NULL))
+"""
+        ),
+    }
+)
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
