@@ -86,7 +86,8 @@ latest AS (
   SELECT {_LISTING_COLS}, month_year FROM (
     SELECT *, date_trunc('month', scraped_date)::DATE AS month_year,
       row_number() OVER (PARTITION BY listing_id, date_trunc('month', scraped_date)
-                         ORDER BY scraped_date DESC, scrape_id DESC) AS rn
+                         ORDER BY scraped_date DESC, scrape_id DESC,
+                           host_id DESC NULLS LAST, host_name DESC NULLS LAST, host_since DESC NULLS LAST, host_is_superhost DESC NULLS LAST, host_neighbourhood DESC NULLS LAST, listing_neighbourhood DESC NULLS LAST, property_type DESC NULLS LAST, room_type DESC NULLS LAST, accommodates DESC NULLS LAST, price DESC NULLS LAST, has_availability DESC NULLS LAST, availability_30 DESC NULLS LAST, number_of_reviews DESC NULLS LAST, review_scores_rating DESC NULLS LAST, review_scores_accuracy DESC NULLS LAST, review_scores_cleanliness DESC NULLS LAST, review_scores_checkin DESC NULLS LAST, review_scores_communication DESC NULLS LAST, review_scores_value DESC NULLS LAST) AS rn
     FROM silver WHERE scraped_date IS NOT NULL) WHERE rn = 1
 ),
 fact AS (
@@ -113,7 +114,9 @@ dim_host_m AS (
   SELECT host_id, host_name, host_neighbourhood, host_since, host_is_superhost, month_year FROM (
     SELECT *, date_trunc('month', scraped_date)::DATE AS month_year,
       row_number() OVER (PARTITION BY host_id, date_trunc('month', scraped_date)
-                         ORDER BY scraped_date DESC, listing_id DESC, scrape_id DESC) AS rn
+                         ORDER BY scraped_date DESC, listing_id DESC, scrape_id DESC,
+                           host_name DESC NULLS LAST, host_neighbourhood DESC NULLS LAST,
+                           host_since DESC NULLS LAST, host_is_superhost DESC NULLS LAST) AS rn
     FROM silver WHERE host_id IS NOT NULL AND scraped_date IS NOT NULL) WHERE rn = 1
 ),
 dim_pt AS (

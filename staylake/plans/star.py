@@ -53,16 +53,23 @@ def estimated_revenue(stays, price: str = "price"):
 def latest_scrape_per_listing_month(silver: DataFrame) -> DataFrame:
     """One silver row per listing and month: latest scraped_date, then highest scrape_id.
 
+    Rows still tied (repeats, or differing rows of one scrape in dirty data)
+    are ordered by their remaining columns, NULL lowest, so the pick is
+    deterministic.
+
     A late row dated on the last day of the previous month competes in that
     month. Rows without a scraped_date have no month and are dropped.
     """
     dated = silver.where(F.col("scraped_date").isNotNull()).withColumn(
         "month_year", month_start("scraped_date")
     )
+    others = [c for c in SILVER_LISTING_COLUMNS if c not in ("listing_id", "scraped_date", "scrape_id")]
     picked = latest_per_key(
         dated,
         ["listing_id", "month_year"],
-        ["scraped_date", "scrape_id"],
+        # Remaining columns break ties between differing rows of one scrape,
+        # so reruns pick the same row.
+        ["scraped_date", "scrape_id", *others],
         columns=[c for c in SILVER_LISTING_COLUMNS if c != "listing_id"],
     )
     return picked.select(*SILVER_LISTING_COLUMNS, "month_year")
@@ -134,7 +141,7 @@ def dim_host_monthly(silver: DataFrame) -> DataFrame:
     picked = latest_per_key(
         dated,
         ["host_id", "month_year"],
-        ["scraped_date", "listing_id", "scrape_id"],
+        ["scraped_date", "listing_id", "scrape_id", *HOST_ATTRIBUTES],
         columns=list(HOST_ATTRIBUTES),
     )
     return picked.select("host_id", *HOST_ATTRIBUTES, "month_year")
