@@ -10,6 +10,7 @@ table, so what callers see is what was written.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -311,11 +312,16 @@ def snapshot_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def snapshot_listings_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Listing change history maintained month by month; resumable, ends equal to the rebuild."""
+    """Listing change history maintained month by month; resumable, ends equal to the rebuild.
+
+    The history state belongs to its landing folder: a rerun over the same
+    folder resumes it, another folder gets a history of its own.
+    """
+    source_key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return history.snapshot_listings_incremental(
         spark,
         Models(spark, source_dir).latest,
-        history.history_location(spark, "listings_incremental"),
+        history.history_location(spark, f"listings_incremental/source={source_key}"),
     )
 
 

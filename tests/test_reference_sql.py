@@ -17,11 +17,14 @@ def _job(name):
 NAMES = sorted(n for n in reference_sql.QUERIES if _job(n) is not None)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, sf001, name):
-    result = _job(name)(spark, sf001)
+def test_matches_reference(spark, data_root, folder, name):
+    # "odd" holds the same tables with NULLs, repeated rows and repeated keys.
+    source = f"{data_root}/{folder}"
+    result = _job(name)(spark, source)
     rows = [tuple(r) for r in result.collect()]
-    cols, ref = duckdb_rows(sf001, reference_sql.QUERIES[name])
+    cols, ref = duckdb_rows(source, reference_sql.QUERIES[name])
     assert list(result.columns) == cols
     only_spark, only_ref = diff(rows, ref)
     assert not only_spark and not only_ref, (only_spark[:3], only_ref[:3])
