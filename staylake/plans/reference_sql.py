@@ -600,7 +600,6 @@ def _out(c: str, lo: int, hi: int, parsed: str) -> str:
     return f"({parsed} IS NOT NULL AND NOT ({parsed} BETWEEN {lo} AND {hi}))"
 
 
-_DEC = "TRY_CAST({c} AS DOUBLE)"
 _RULES = f"""
 CASE
   WHEN listing_id IS NULL THEN 'missing_listing_id'
@@ -609,9 +608,9 @@ CASE
        AND TRY_STRPTIME(host_since, '%d/%m/%Y') IS NOT NULL, FALSE) THEN 'bad_host_since'
   WHEN ({_present('host_is_superhost')} AND host_is_superhost NOT IN ('t', 'f'))
     OR ({_present('has_availability')} AND has_availability NOT IN ('t', 'f')) THEN 'bad_flag'
-  WHEN ({_present('accommodates')} AND NOT regexp_full_match(accommodates, '[0-9]+(\.0)?'))
-    OR ({_present('availability_30')} AND NOT regexp_full_match(availability_30, '[0-9]+(\.0)?'))
-    OR ({_present('number_of_reviews')} AND NOT regexp_full_match(number_of_reviews, '[0-9]+(\.0)?'))
+  WHEN ({_present('accommodates')} AND NOT regexp_full_match(accommodates, '[0-9]+(\\.0)?'))
+    OR ({_present('availability_30')} AND NOT regexp_full_match(availability_30, '[0-9]+(\\.0)?'))
+    OR ({_present('number_of_reviews')} AND NOT regexp_full_match(number_of_reviews, '[0-9]+(\\.0)?'))
     THEN 'bad_integer'
   WHEN {_present('price')} AND (NOT {_dec_ok('price')}
     OR NOT TRY_CAST(price AS DECIMAL(38,10)) BETWEEN 0 AND 10000) THEN 'bad_price'
