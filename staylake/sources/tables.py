@@ -57,15 +57,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def spread_if_few_files(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the input has fewer files than cores.
+    """Spreads rows over all cores when the scan yields fewer splits than cores.
 
-    A landing extract delivered as one file (or one Parquet row group) is read
-    by a single task, which would then do all the text parsing alone. A
-    round-robin repartition lets every core parse. Inputs of many files, as
-    at scale, are already parallel and are left alone.
+    A small landing extract (one file, often one Parquet row group) is read
+    by one or two tasks, which would then do all the text parsing alone. A
+    round-robin repartition lets every core parse. Large inputs split into at
+    least as many scan tasks as there are cores and are left alone, so at
+    scale this adds no shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < parallelism:
+    if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 

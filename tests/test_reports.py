@@ -112,3 +112,29 @@ def test_correlation_null_for_constant(spark):
     assert row.pairs == 2 and row.correlation is None
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.5)], "x double, y double")
     assert pearson(df, "x", "y").first().correlation > 0.99
+
+
+def test_host_name_variants_brute_force(spark, data_root):
+    import unicodedata
+
+    source = f"{data_root}/odd"
+    silver = Models(spark, source).silver_listings
+    names = defaultdict(set)
+    for r in silver.where("host_id is not null").select("host_id", "host_name").distinct().collect():
+        names[r.host_id].add(r.host_name)
+    expected = {}
+    for host, raw in names.items():
+        if len(raw) > 1:
+            folded = {" ".join(unicodedata.normalize("NFKC", n).casefold().split()) for n in raw}
+            expected[host] = (len(raw), len(folded))
+    got = {r.host_id: (r.raw_variants, r.normalized_variants) for r in jobs.host_name_variants(spark, source).collect()}
+    assert got == expected and got
+
+
+def test_preview_rows_come_from_input(spark, sf001):
+    from collections import Counter
+
+    preview = [tuple(r) for r in jobs.preview_raw_listings(spark, sf001).collect()]
+    assert len(preview) == 10
+    raw = Counter(tuple(r) for r in Models(spark, sf001).raw.listings.collect())
+    assert not Counter(preview) - raw
