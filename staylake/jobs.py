@@ -297,6 +297,17 @@ def review_scores_by_neighbourhood(spark: SparkSession, source_dir: str) -> Data
     return insights.review_scores_by_neighbourhood(Models(spark, source_dir).latest)
 
 
+def superhost_revenue_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per active listing of superhosts against other hosts, per LGA and month."""
+    m = Models(spark, source_dir)
+    return insights.superhost_revenue_gap(m.fact_corrected, m.dim_host_monthly, m.bridge)
+
+
+def occupancy_by_property_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked nights, available nights and occupancy per property and room type and month."""
+    return insights.occupancy_by_property_type(Models(spark, source_dir).fact_corrected_with_types)
+
+
 def host_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hosts recorded under several spellings of their name."""
     return hosts.host_name_variants(Models(spark, source_dir).silver_listings)

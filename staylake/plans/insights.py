@@ -237,3 +237,65 @@ def review_scores_by_neighbourhood(latest: DataFrame) -> DataFrame:
         F.count("review_scores_rating").alias("rated_listings"),
         *[F.avg(c).alias(n) for c, n in zip(scores, names)],
     )
+
+
+def superhost_revenue_gap(fact_corrected: DataFrame, dim_host_monthly: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Revenue per active listing of superhost hosts against other hosts, per LGA and month.
+
+    Each corrected fact row takes its host's superhost flag for that month and
+    the LGA of its listing neighbourhood; rows whose flag is unknown or whose
+    neighbourhood maps to no LGA are left out. Revenue per active listing is
+    revenue over active listing-months, NULL with none; the gap is superhost
+    minus other, NULL unless both exist.
+    """
+    flags = dim_host_monthly.select("host_id", "month_year", "host_is_superhost")
+    codes = bridge.select(F.col("name").alias("listing_neighbourhood"), "lga_code")
+    rows = (
+        fact_corrected.join(flags, ["host_id", "month_year"], "inner")
+        .join(codes, "listing_neighbourhood", "inner")
+        .where(F.col("lga_code").isNotNull() & F.col("host_is_superhost").isNotNull())
+    )
+    superhost = F.col("host_is_superhost")
+    active = F.col("has_availability")
+
+    def per_active(flag):
+        revenue = F.sum(F.when(flag, F.col("estimated_revenue"))).cast("double")
+        months = F.count_if(flag & active)
+        return F.try_divide(revenue, F.nullif(months, F.lit(0)).cast("double"))
+
+    agg = rows.groupBy("lga_code", "month_year").agg(
+        F.count_if(superhost & active).alias("superhost_active_listings"),
+        F.count_if(~superhost & active).alias("other_active_listings"),
+        per_active(superhost).alias("superhost_revenue_per_active_listing"),
+        per_active(~superhost).alias("other_revenue_per_active_listing"),
+    )
+    return agg.withColumn(
+        "revenue_gap",
+        F.col("superhost_revenue_per_active_listing") - F.col("other_revenue_per_active_listing"),
+    )
+
+
+def occupancy_by_property_type(fact_with_types: DataFrame) -> DataFrame:
+    """Booked and available nights and occupancy per listing type and month.
+
+    Counted rows are active listing-months with availability within the
+    30-night horizon, as for the LGA occupancy report; listing types come from
+    each listing-month's own latest scrape.
+    """
+    counted = F.col("has_availability") & F.col("availability_30").between(0, HORIZON_NIGHTS)
+    agg = fact_with_types.groupBy("property_type", "room_type", "month_year").agg(
+        F.count_if(counted).alias("active_listings"),
+        F.coalesce(F.sum(F.when(counted, F.col("number_of_stays"))), F.lit(0)).cast("long").alias("booked_nights"),
+    )
+    available = F.col("active_listings") * HORIZON_NIGHTS
+    return agg.select(
+        "property_type",
+        "room_type",
+        "month_year",
+        "active_listings",
+        "booked_nights",
+        available.cast("long").alias("available_nights"),
+        F.try_divide(F.col("booked_nights").cast("double"), F.nullif(available, F.lit(0)).cast("double")).alias(
+            "occupancy_rate"
+        ),
+    )

@@ -818,5 +818,44 @@ UNION ALL SELECT 'lga_without_census', count(*) FROM (
 )
 
 
+QUERIES.update(
+    {
+        "superhost_revenue_gap": _with(
+            """
+, r AS (
+  SELECT b.lga_code, f.month_year, d.host_is_superhost AS s, f.has_availability AS a,
+    f.estimated_revenue AS rev
+  FROM fact_c f JOIN dim_host_m d ON f.host_id = d.host_id AND f.month_year = d.month_year
+  JOIN bridge b ON b.name = f.listing_neighbourhood
+  WHERE b.lga_code IS NOT NULL AND d.host_is_superhost IS NOT NULL),
+g AS (
+  SELECT lga_code, month_year,
+    count(*) FILTER (WHERE s AND a) AS superhost_active_listings,
+    count(*) FILTER (WHERE NOT s AND a) AS other_active_listings,
+    sum(rev) FILTER (WHERE s)::DOUBLE / nullif(count(*) FILTER (WHERE s AND a), 0)
+      AS superhost_revenue_per_active_listing,
+    sum(rev) FILTER (WHERE NOT s)::DOUBLE / nullif(count(*) FILTER (WHERE NOT s AND a), 0)
+      AS other_revenue_per_active_listing
+  FROM r GROUP BY ALL)
+SELECT *, superhost_revenue_per_active_listing - other_revenue_per_active_listing AS revenue_gap FROM g
+"""
+        ),
+        "occupancy_by_property_type": _with(
+            """
+SELECT property_type, room_type, month_year,
+  count(*) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30) AS active_listings,
+  coalesce(sum(number_of_stays) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30), 0)::BIGINT
+    AS booked_nights,
+  30 * count(*) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30) AS available_nights,
+  coalesce(sum(number_of_stays) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30), 0)::DOUBLE
+    / nullif(30 * count(*) FILTER (WHERE has_availability AND availability_30 BETWEEN 0 AND 30), 0)
+    AS occupancy_rate
+FROM fact_c GROUP BY ALL
+"""
+        ),
+    }
+)
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
