@@ -59,7 +59,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     written: dict[str, DataFrame] = {}
     for source in (LGA_CODES, LGA_SUBURBS, CENSUS_G01, CENSUS_G02):
         written[source] = raw_layer.load_static_source(landing.table(source), source)
-    listings = raw_layer.load_monthly_listings(landing.listings)
+    listings = raw_layer.replace_all_listings(landing.listings)
     written["listing_scrapes"] = listings
     raw = {s: written[s] for s in (LGA_CODES, LGA_SUBURBS, CENSUS_G01, CENSUS_G02)}
     raw["listing_scrapes"] = listings.drop("load_month")

@@ -132,6 +132,11 @@ def load_monthly_listings(listings: DataFrame) -> DataFrame:
     return read_stored(listings.sparkSession, RAW, LISTINGS_TABLE, rows.schema)
 
 
+def replace_all_listings(listings: DataFrame) -> DataFrame:
+    """Stores listing rows as the whole raw listings table, dropping months not present."""
+    return materialize_table(listing_table_schema_frame(listings), RAW, LISTINGS_TABLE, ["load_month"])
+
+
 def reload_listing_month(listings: DataFrame, month_file: str) -> DataFrame:
     """Loads one monthly file again; its partition is replaced, nothing appended."""
     return load_monthly_listings(listings.where(F.col("source_file") == F.lit(month_file)))

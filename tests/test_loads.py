@@ -62,3 +62,27 @@ def test_stream_ingest_resumes(spark, sf001, scratch_dir):
     expected = listings.where(F.col("source_file").isin(months)).count()
     assert out.count() == expected
     assert os.path.isdir(ckpt)
+
+
+def test_stream_counts_resume(spark, sf001, scratch_dir):
+    from staylake.plans.silver import silver_listings_frame
+
+    listings = RawTables(spark, sf001).listings
+    landing = f"{scratch_dir}/landing"
+    months = ["05_2020.csv", "06_2020.csv", "07_2020.csv"]
+    table, ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
+    for m in months[:2]:
+        listings.where(F.col("source_file") == m).coalesce(1).write.parquet(f"{landing}/{m}")
+    streams.neighbourhood_month_counts(spark, f"{landing}/*", listings.schema, table, ckpt)
+    listings.where(F.col("source_file") == months[2]).coalesce(1).write.parquet(f"{landing}/{months[2]}")
+    # Restart: state from the first run plus the new file, nothing counted twice.
+    out = streams.neighbourhood_month_counts(spark, f"{landing}/*", listings.schema, table, ckpt)
+    cleaned = silver_listings_frame(listings.where(F.col("source_file").isin(months))).where(
+        F.col("scraped_date").isNotNull()
+    )
+    expected = cleaned.groupBy("listing_neighbourhood", F.trunc("scraped_date", "month").alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("has_availability").alias("a")
+    )
+    got = {(r.listing_neighbourhood, r.month_year): (r.row_count, r.active_rows) for r in out.collect()}
+    want = {(r.listing_neighbourhood, r.m): (r.n, r.a) for r in expected.collect()}
+    assert got == want
