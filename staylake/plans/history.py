@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,10 +68,8 @@ class MonthlyHistory:
     def applied_months(self) -> list[dt.date]:
         try:
             rows = self.spark.read.parquet(f"{self.location}/applied").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
+        except AnalysisException:
+            return []
         return sorted({r.month for r in rows})
 
     def history(self) -> DataFrame | None:
