@@ -86,3 +86,29 @@ def test_stream_counts_resume(spark, sf001, scratch_dir):
     got = {(r.listing_neighbourhood, r.month_year): (r.row_count, r.active_rows) for r in out.collect()}
     want = {(r.listing_neighbourhood, r.m): (r.n, r.a) for r in expected.collect()}
     assert got == want
+
+
+def test_stream_csv_rejects_reordered_header(spark, scratch_dir):
+    # Made-up landing files: one in the table's column order, one reordered.
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
+
+    def run(header, rows, name):
+        landing = f"{scratch_dir}/{name}"
+        os.makedirs(landing)
+        _write_csv(f"{landing}/05_2020.csv", header, rows)
+        query = (
+            streams.read_landing(spark, landing, schema, fmt="csv")
+            .writeStream.format("memory")
+            .queryName(name)
+            .option("checkpointLocation", f"{scratch_dir}/{name}-ckpt")
+            .trigger(availableNow=True)
+            .start()
+        )
+        streams._run(query)
+        return [tuple(r) for r in spark.table(name).collect()]
+
+    assert run(["a", "b"], [["1", "2"]], "in_order") == [("1", "2")]
+    with pytest.raises(Exception, match="(?i)header|schema|FAILED_READ_FILE"):
+        run(["b", "a"], [["2", "1"]], "reordered")
