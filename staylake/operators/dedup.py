@@ -1,7 +1,7 @@
 """Reducing a table to one row per key.
 
-``latest_per_key`` picks a whole row per key with a ``max_by`` aggregate
-instead of a ranking window. An aggregate combines map-side (partial
+``latest_per_key`` picks a whole row per key with a ``max`` aggregate over a
+struct instead of a ranking window. An aggregate combines map-side (partial
 aggregation) before the shuffle, so a hot key such as a management host with a
 third of all rows ships one partial row per map task instead of all its rows
 to a single window task.
@@ -11,28 +11,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order_by`` tuple.
 
     ``columns`` (default: all non-key columns) are carried from the chosen row.
-    Rows tied on the whole tuple are interchangeable for the caller (normally
-    exact repeats); any one of them is returned.
+    The aggregate is a ``max`` over one struct holding the ordering columns
+    first and then the other carried columns, so each value is buffered once
+    and rows tied on ``order_by`` are decided by the carried columns (NULL
+    lowest): the pick never depends on task order.
     """
     keys = list(keys)
     carried = [c for c in (columns or df.columns) if c not in keys]
-    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    payload = F.struct(*[F.col(c) for c in carried])
-    picked = df.groupBy(*keys).agg(F.max_by(payload, order).alias("_picked"))
-    return picked.select(*keys, *[F.col(f"_picked.{c}").alias(c) for c in carried])
+    ordered = [c for c in order_by if c not in keys]
+    fields = ordered + [c for c in carried if c not in ordered]
+    packed = F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])
+    picked = df.groupBy(*keys).agg(F.max(packed).alias("_picked"))
+    position = {c: i for i, c in enumerate(fields)}
+    return picked.select(*keys, *[F.col(f"_picked.f{position[c]}").alias(c) for c in carried])
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
