@@ -1 +1 @@
-"""sources"""
+"""Raw tables, CSV reading, raw-layer loads and warehouse storage."""

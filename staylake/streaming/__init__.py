@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over monthly listing files as they land."""
