@@ -162,9 +162,9 @@ def corrected_aggregates() -> list[Column]:
         F.percentile(price, F.lit(0.5)).alias("median_price"),
         F.avg(price.cast("double")).alias("avg_price"),
         F.count_distinct("host_id").alias("distinct_hosts"),
-        F.count_distinct(F.when(F.col("host_is_superhost"), F.col("host_id"))).alias(
-            "_superhost_hosts"
-        ),
+        # A FILTER on the same distinct column shares its distinct group, so
+        # Spark expands rows into two projections rather than three.
+        F.expr("count(DISTINCT host_id) FILTER (WHERE host_is_superhost)").alias("_superhost_hosts"),
         F.avg("review_scores_rating").alias("avg_review_scores_rating"),
         F.sum(F.when(_active(), F.col("number_of_stays"))).cast("long").alias("total_stays"),
         F.avg(F.col("estimated_revenue").cast("double")).alias(
