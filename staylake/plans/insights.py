@@ -192,7 +192,10 @@ def host_portfolio_monthly(fact_corrected: DataFrame) -> DataFrame:
         fact_corrected.where(F.col("host_id").isNotNull())
         .groupBy("host_id", "month_year")
         .agg(
-            F.count_distinct("listing_id").alias("listings"),
+            # The corrected fact holds one row per listing and month, so the
+            # distinct listings of a host-month are its rows: no second
+            # distinct group (and no extra Expand projection) is needed.
+            F.count("listing_id").alias("listings"),
             F.count_if("has_availability").alias("active_listings"),
             F.count_distinct("listing_neighbourhood").alias("neighbourhoods"),
             F.sum("estimated_revenue").cast("decimal(38,2)").alias("estimated_revenue"),
