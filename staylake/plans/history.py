@@ -129,7 +129,7 @@ def snapshot_listings_incremental(
 
 def apply_batches(
     spark: SparkSession,
-    batches: Sequence[tuple[DataFrame, dt.datetime]],
+    batches: Sequence[tuple[DataFrame, dt.datetime | str]],
     key: Sequence[str],
     tracked: Sequence[str],
     location: str,
@@ -138,6 +138,8 @@ def apply_batches(
 
     Each step is written to its own folder (``step=<n>``) and read back before
     the next, which cuts the lineage and leaves every intermediate history.
+    A stamp given as text ('2021-05-01 00:00:00') is read in the session time
+    zone, so the stored wall-clock time does not depend on the machine's zone.
     """
     history = None
     for n, (batch, at) in enumerate(batches):
