@@ -88,11 +88,14 @@ G02_DOUBLE_MEASURES = ("average_num_psns_per_bedroom", "average_household_size")
 def silver_listings_frame(raw: DataFrame) -> DataFrame:
     """Typed listing rows; rows without a listing id are dropped, repeats kept."""
     scores = [parse_score(c, hi).alias(c) for c, hi in SCORE_BOUNDS.items()]
-    return raw.where(F.col("listing_id").isNotNull()).select(
-        F.col("listing_id").cast("long").alias("listing_id"),
-        F.col("scrape_id").cast("long").alias("scrape_id"),
+    # Ids arrive as integers from Parquet and as text from CSV; text that is
+    # no integer becomes NULL rather than failing the job.
+    ids = {c: F.col(c).try_cast("long") for c in ("listing_id", "scrape_id", "host_id")}
+    return raw.where(ids["listing_id"].isNotNull()).select(
+        ids["listing_id"].alias("listing_id"),
+        ids["scrape_id"].alias("scrape_id"),
         parse_ymd("scraped_date").alias("scraped_date"),
-        F.col("host_id").cast("long").alias("host_id"),
+        ids["host_id"].alias("host_id"),
         default_text("host_name", "Unknown").alias("host_name"),
         parse_dmy("host_since").alias("host_since"),
         parse_flag_nullable("host_is_superhost").alias("host_is_superhost"),

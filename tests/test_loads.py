@@ -112,3 +112,14 @@ def test_stream_csv_rejects_reordered_header(spark, scratch_dir):
     assert run(["a", "b"], [["1", "2"]], "in_order") == [("1", "2")]
     with pytest.raises(Exception, match="(?i)header|schema|FAILED_READ_FILE"):
         run(["b", "a"], [["2", "1"]], "reordered")
+
+
+def test_csv_rows_clean_to_silver(spark, scratch_dir):
+    # Made-up monthly file: one good row, one row whose id is not a number.
+    from staylake.plans.silver import silver_listings_frame
+
+    a = f"{scratch_dir}/05_2020.csv"
+    _write_csv(a, ["listing_id", "scraped_date", "price"], [["7", "2020-05-12", "99.5"], ["NaN", "2020-05-12", "1"]])
+    silver = silver_listings_frame(raw_layer.read_monthly_csv_files(spark, [a]))
+    rows = [(r.listing_id, str(r.price)) for r in silver.collect()]
+    assert rows == [(7, "99.50")]

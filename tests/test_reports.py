@@ -138,3 +138,15 @@ def test_preview_rows_come_from_input(spark, sf001):
     assert len(preview) == 10
     raw = Counter(tuple(r) for r in Models(spark, sf001).raw.listings.collect())
     assert not Counter(preview) - raw
+
+
+def test_latest_pick_does_not_depend_on_partitioning(spark, data_root):
+    # The odd tables hold differing rows for one listing and scrape run.
+    from staylake.plans import star
+
+    silver = Models(spark, f"{data_root}/odd").silver_listings
+    picks = [
+        sorted(map(repr, star.latest_scrape_per_listing_month(frame).collect()))
+        for frame in (silver, silver.repartition(3), silver.repartition(17, "host_id"))
+    ]
+    assert picks[0] == picks[1] == picks[2]
