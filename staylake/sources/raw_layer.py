@@ -110,6 +110,11 @@ def load_static_sources(sources: dict[str, DataFrame]) -> DataFrame:
     return counts
 
 
+def load_static_csv_sources(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Reads the static CSV files (table name -> path) and stores them as raw text tables."""
+    return load_static_sources({name: read_raw_csv(spark, path) for name, path in paths.items()})
+
+
 def listing_table_schema_frame(df: DataFrame) -> DataFrame:
     """Listing rows in the raw table's shape: text columns by name plus load_month."""
     aligned = align_listing_columns(normalize_columns_keep_ids(df))

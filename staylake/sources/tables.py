@@ -65,8 +65,13 @@ def spread_if_few_files(df: DataFrame) -> DataFrame:
     least as many scan tasks as there are cores and are left alone, so at
     scale this adds no shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 

@@ -123,3 +123,16 @@ def test_csv_rows_clean_to_silver(spark, scratch_dir):
     silver = silver_listings_frame(raw_layer.read_monthly_csv_files(spark, [a]))
     rows = [(r.listing_id, str(r.price)) for r in silver.collect()]
     assert rows == [(7, "99.50")]
+
+
+def test_static_csv_sources_keep_text(spark, scratch_dir):
+    # Made-up census extract: upper-case headers, a spreadsheet index column,
+    # padded text and a decimal-looking count that must stay text.
+    g02 = f"{scratch_dir}/g02.csv"
+    _write_csv(g02, ["", "LGA_CODE_2016", "Median_age_persons"], [["0", "LGA10050", " 48 "], ["1", "LGA10060", "3.0"]])
+    counts = raw_layer.load_static_csv_sources(spark, {"census_g02": g02}).collect()
+    assert [(r.source, r.row_count, r.column_count) for r in counts] == [("census_g02", 2, 2)]
+    from staylake.sources.storage import read_stored
+
+    stored = sorted(tuple(r) for r in read_stored(spark, "raw", "census_g02").collect())
+    assert stored == [("LGA10050", " 48 "), ("LGA10060", "3.0")]
