@@ -308,6 +308,11 @@ def occupancy_by_property_type(spark: SparkSession, source_dir: str) -> DataFram
     return insights.occupancy_by_property_type(Models(spark, source_dir).fact_corrected_with_types)
 
 
+def price_change_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of listings changing price each month, per neighbourhood."""
+    return insights.price_change_by_neighbourhood(Models(spark, source_dir).latest)
+
+
 def host_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hosts recorded under several spellings of their name."""
     return hosts.host_name_variants(Models(spark, source_dir).silver_listings)

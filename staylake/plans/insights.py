@@ -302,3 +302,31 @@ def occupancy_by_property_type(fact_with_types: DataFrame) -> DataFrame:
             "occupancy_rate"
         ),
     )
+
+
+def price_change_by_neighbourhood(latest: DataFrame) -> DataFrame:
+    """Share of listings whose price changed since their previous month, per neighbourhood and month.
+
+    Each listing-month (latest scrape) is compared with the same listing's
+    latest earlier month present; NULL against a price counts as a change.
+    The window is partitioned by listing, at most one row per month each.
+    """
+    w = Window.partitionBy("listing_id").orderBy("month_year")
+    marked = latest.select(
+        "listing_neighbourhood",
+        "month_year",
+        F.lag(F.lit(1)).over(w).isNotNull().alias("_compared"),
+        (~F.col("price").eqNullSafe(F.lag("price").over(w))).alias("_changed"),
+    )
+    agg = marked.groupBy("listing_neighbourhood", "month_year").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if("_compared").alias("compared_listings"),
+        F.count_if(F.col("_compared") & F.col("_changed")).alias("price_changes"),
+    )
+    return agg.withColumn(
+        "change_share",
+        F.try_divide(
+            F.col("price_changes").cast("double"),
+            F.nullif(F.col("compared_listings"), F.lit(0)).cast("double"),
+        ),
+    )

@@ -857,5 +857,22 @@ FROM fact_c GROUP BY ALL
 )
 
 
+QUERIES["price_change_by_neighbourhood"] = _with(
+    """
+, m AS (
+  SELECT listing_neighbourhood, month_year,
+    lag(month_year) OVER w IS NOT NULL AS compared,
+    price IS DISTINCT FROM lag(price) OVER w AS changed
+  FROM latest WINDOW w AS (PARTITION BY listing_id ORDER BY month_year)),
+g AS (
+  SELECT listing_neighbourhood, month_year, count(*) AS listings,
+    count(*) FILTER (WHERE compared) AS compared_listings,
+    count(*) FILTER (WHERE compared AND changed) AS price_changes
+  FROM m GROUP BY ALL)
+SELECT *, price_changes::DOUBLE / nullif(compared_listings, 0) AS change_share FROM g
+"""
+)
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
