@@ -3,8 +3,8 @@
 Recompression names pairs of neighbouring symbols again and again, by rules
 that look at the symbols alone. Equal passages so get equal symbols, up to a
 few words at their ends. Long symbols that occur once in the corpus rule out
-most windows; the windows left are compared by two 64-bit hashes of their
-words. Counting symbols and finding first occurrences are Spark aggregations.
+most windows; the windows left are compared by two hashes of their
+words, of 96 bits together. Counting symbols and finding first occurrences are Spark aggregations.
 """
 
 from __future__ import annotations
@@ -79,7 +79,11 @@ def _symbols(words: _Words, rounds: int) -> tuple[np.ndarray, np.ndarray, np.nda
         named[first] = _mix(names[first] * STEP + names[np.flatnonzero(first) + 1] + np.uint64(n + 1))
         low, high = np.where(right, before, low), np.where(left, after, high)
         names, low, high, ends = named[~second], low[~second], high[~second], ends[~second]
-    return names, low, high
+    # Named anew by all the words that they depend on, so that few are equal by chance.
+    powers = np.cumprod(np.full(len(words.names) + 1, STEP))
+    inverse = np.cumprod(np.full(len(words.names) + 1, np.uint64(pow(int(STEP), -1, 2**64))))
+    sums = np.concatenate([powers[:1] * 0, np.cumsum(words.names * powers[:-1])])
+    return _mix((sums[high] - sums[low]) * inverse[low]), low, high
 
 
 def _anchors(words: _Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +160,7 @@ def _window_rows(part: pa.RecordBatch, window: int) -> dict[str, pa.Array]:
     words, starts, rows, hashes = _candidates(part, window)
     other = _hashes(_mix(words.names), window, STEP)[starts] if len(starts) else hashes
     ids = part.column("id").take(pa.array(rows))
-    return {"id": ids, "hash": pa.array(hashes.view(np.int64)), "other_hash": pa.array(other.view(np.int64))}
+    return {"id": ids, "hash": pa.array(hashes.view(np.int64)), "other_hash": pa.array((other >> np.uint64(32)).astype(np.uint32).view(np.int32))}
 
 
 def _without(text: bytes, removed: np.ndarray) -> bytes:
@@ -218,7 +222,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     alone = once.groupBy(F.col("id").alias("alone_id")).agg(F.collect_list("anchor").alias("alone"))
     marked = rows.join(alone, F.col("id").eqNullSafe(F.col("alone_id")), "left").drop("alone_id")
 
-    windows = _mapped(marked, _window_rows, window, f"id {id_type}, hash long, other_hash long")
+    windows = _mapped(marked, _window_rows, window, f"id {id_type}, hash long, other_hash int")
     least = windows.groupBy("hash", "other_hash").agg(F.min("id").alias("first_id"))
     firsts = least.groupBy("first_id").agg(F.collect_list("hash").alias("first"))
     both = marked.join(firsts, F.col("id").eqNullSafe(F.col("first_id")), "left").drop("first_id")
