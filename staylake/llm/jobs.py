@@ -8,16 +8,20 @@ A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import bpe, decontamination, language_id, simhash, substring_dedup
+from staylake.llm import bpe, decontamination, html_text, language_id, license_scan, quality_rules, simhash, substring_dedup, warc
 from staylake.llm.rows import stored
+from staylake.sources.storage import checkpoint_dir
 from staylake.sources.tables import read_table
 
 # Documents of each language that the language model is trained on.
 LANGUAGE_SAMPLE = 1000
+# Labelled documents that the quality rules are learned from.
+QUALITY_SAMPLE = 20_000
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -84,3 +88,55 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     coded = bpe.decode(bpe.encode(docs, tokenizer).drop("text"), tokenizer)
     made = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": bpe.token_digest("ids"), "decoded_sha256": hex_digest(F.col("decoded"))}
     return coded.withColumns(made).drop("decoded")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality statistics of every document and whether it is kept.
+
+    Documents under 50 words or with over half of their words in repeated runs
+    fail at once. Rules learned from a bounded sample of labelled documents
+    decide on the others; ``rule`` is the number of the one that a document met.
+    """
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    counted = stored(quality_rules.add_statistics(docs, keep_text=False).withColumn("base_failed", failed))
+    labels = read_table(spark, source_dir, "labels").where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 0).alias("poor"))
+    known = counted.where(~F.col("base_failed")).join(labels, "doc_id")
+    known = known.select("poor", *[c.alias(m) for m, c in quality_rules.MEASURES.items()], F.xxhash64("doc_id").alias("key"))
+    sample = known.orderBy(*["key", "poor", *[f"`{m}`" for m in quality_rules.MEASURES]]).limit(QUALITY_SAMPLE)
+    rules = quality_rules.learn_rules([r.asDict() for r in sample.collect()])
+    judged = counted.withColumn("rule", F.when(~F.col("base_failed"), quality_rules.verdict(rules)))
+    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every page to web archives in the shared checkpoint folder, and describes the records read back.
+
+    Of equal pages of 1000 bytes or more, the one with the largest id is
+    stored; the others are revisits of it.
+    """
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
+    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size")).where(F.col("size") >= warc.LEAST_REVISITED)
+    stores = stored(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    revisits = digests.join(stores, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    same = F.col("pages.page_id").eqNullSafe(F.col("revisits.page_id")) & (F.sha1(payload) == F.col("digest"))
+    urn = lambda column: F.concat(F.lit("urn:page:"), F.col(column))
+    records = pages.alias("pages").join(revisits.alias("revisits"), same, "left").select(
+        F.col("url").alias("uri"), urn("pages.page_id").alias("record_id"), urn("refers_to").alias("refers_to"), payload.alias("payload")
+    )
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(records, folder, warc.train_dictionary(pages), date="2021-04-30T00:00:00Z")
+    number = lambda column: F.substring_index(column, ":", -1).try_cast("long").alias({"record_id": "page_id"}.get(column, column))
+    read = warc.read_archives(spark, folder, payload=False)
+    return read.select(number("record_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without markup and what surrounds the article."""
+    return html_text.extract_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences whose notices stand in documents, one row for each document and licence."""
+    return license_scan.find_notices(read_table(spark, source_dir, "documents").select("doc_id", "text"))
