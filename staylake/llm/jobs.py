@@ -102,9 +102,10 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     counted = stored(quality_rules.add_statistics(docs, keep_text=False).withColumn("base_failed", failed))
     labels = read_table(spark, source_dir, "labels").where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 0).alias("poor"))
     known = counted.where(~F.col("base_failed")).join(labels, "doc_id")
-    known = known.select("poor", *[c.alias(m) for m, c in quality_rules.MEASURES.items()], F.xxhash64("doc_id").alias("key"))
-    sample = known.orderBy(*["key", "poor", *[f"`{m}`" for m in quality_rules.MEASURES]]).limit(QUALITY_SAMPLE)
-    rules = quality_rules.learn_rules([r.asDict() for r in sample.collect()])
+    share = 1 + known.count() // QUALITY_SAMPLE
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+    rows = sample.select("poor", *[c.alias(m) for m, c in quality_rules.MEASURES.items()]).collect()
+    rules = quality_rules.learn_rules(sorted((r.asDict() for r in rows), key=lambda r: tuple(r.values())))
     judged = counted.withColumn("rule", F.when(~F.col("base_failed"), quality_rules.verdict(rules)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 

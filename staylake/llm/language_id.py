@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.rows import add_columns, utf8
@@ -34,13 +34,15 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def sample_labelled(docs: DataFrame, text: str, lang: str, per_language: int, chars: int = 600) -> list[tuple[str, bytes]]:
-    """(language, piece of a text) for up to ``per_language`` documents of each language, chosen by hash."""
+    """(language, piece of a text) for about ``per_language`` documents of each language, chosen by hash."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    counts = known.groupBy(lang).count().collect()
+    if not counts:
+        return []
+    shares = F.create_map(*[F.lit(x) for r in counts for x in (r[0], 1 + r[1] // per_language)])
+    chosen = known.where(F.pmod(F.xxhash64(*docs.columns), shares[F.col(lang)]) == 0)
     place = F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - chars)).cast("int") + 1
-    known = known.select(F.col(lang).alias("lang"), F.xxhash64(text, lang).alias("key"), F.substring(text, place, F.lit(chars)).alias("piece"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key", "piece"))
-    rows = known.withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "piece").collect()
-    return sorted((r.lang, r.piece.encode()) for r in rows)
+    return sorted((r[0], r[1].encode()) for r in chosen.select(lang, F.substring(text, place, F.lit(chars))).collect())
 
 
 def train(sample: list[tuple[str, bytes]], steps: int = 800, batch: int = 128, rate: float = 0.01, seed: int = 7) -> LanguageModel:

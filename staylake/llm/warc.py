@@ -35,9 +35,10 @@ class BadArchive(ValueError):
 
 
 def train_dictionary(pages: DataFrame, html: str = "html", sample: int = 400, chars: int = 20_000) -> bytes:
-    """A dictionary from up to ``sample`` pages chosen by hash, of each up to ``chars`` characters. Empty if they are too few."""
-    some = pages.where(F.length(html) > 0).select(F.substring(html, 1, chars).alias("html")).orderBy(F.xxhash64("html"), "html").limit(sample)
-    texts = [r.html.encode() for r in some.collect()]
+    """A dictionary from about ``sample`` pages chosen by hash, of each up to ``chars`` characters. Empty if they are too few."""
+    share = 1 + pages.count() // sample
+    some = pages.where((F.length(html) > 0) & (F.pmod(F.xxhash64(*pages.columns), F.lit(share)) == 0))
+    texts = sorted(r[0].encode() for r in some.select(F.substring(html, 1, chars)).limit(4 * sample).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
