@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm.rows import add_columns
 
-KEPT_WORDS = 400_000  # encoded words that a task remembers
+KEPT_WORDS = 500_000  # encoded words that a task remembers, and as many pieces of text between spaces
 
 
 def _byte_letters() -> list[str]:
@@ -23,6 +26,22 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
 
 
+class _Seen(dict):
+    """The ids of texts that came before, as 32-bit numbers; others are worked out. Emptied once it is full."""
+
+    def __init__(self, work: Callable[[str], bytes]):
+        super().__init__()
+        self.work = work
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.work(word)
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """A tokenizer file's normaliser, word pattern, merges and special tokens.
 
@@ -39,11 +58,13 @@ class WordTokenizer:
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        tokens = {i: t for t, i in (self.ids | self.special).items()}
+        self.tokens = [tokens.get(i, "") for i in range(max(tokens) + 1)]
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.letters = _byte_letters()
-        self.seen: dict[str, list[int]] = {}
+        self.seen_words = _Seen(self.word)
+        self.seen = _Seen(self.piece)
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Joins adjacent symbols, always the leftmost pair of the lowest rank, until no pair has a rank.
@@ -72,42 +93,42 @@ class WordTokenizer:
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-            for place, left, right in ((j, n, n), (i, i, k), (before[i], before[i], i)):
-                if place < 0:
-                    continue
-                r = rank((symbols[left], symbols[right])) if right < n else None
-                at = size + place
-                tree[at] = none if r is None else r * size + place
+            tree[size + j] = none
+            r = rank((symbols[i], symbols[k])) if k < n else None
+            tree[size + i] = none if r is None else r * size + i
+            changed = [size + j, size + i]
+            if (h := before[i]) >= 0:
+                r = rank((symbols[h], symbols[i]))
+                tree[size + h] = none if r is None else r * size + h
+                changed.append(size + h)
+            for at in changed:
                 while at > 1:
                     at >>= 1
                     a, b = tree[2 * at], tree[2 * at + 1]
-                    tree[at] = a if a < b else b
+                    if tree[at] == (least := a if a < b else b):
+                        break
+                    tree[at] = least
         return [s for s in symbols if s]
 
-    def word(self, word: str) -> list[int]:
+    def word(self, word: str) -> bytes:
         symbols = [self.letters[b] for b in word.encode()]
         symbols[-1] += self.suffix
-        return [self.ids[s] for s in (self.merge(symbols) if len(symbols) > 1 else symbols)]
+        return array("i", [self.ids[s] for s in (self.merge(symbols) if len(symbols) > 1 else symbols)]).tobytes()
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of what stands between two spaces."""
+        return b"".join([self.seen_words[word] for word in self.words.findall(piece)])
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        seen = self.seen
+    def encode(self, text: str) -> np.ndarray:
+        out: list[bytes] = []
         for n, part in enumerate(self.cuts.split(text)):
             if n % 2:
-                out.append(self.special[part])
+                out.append(array("i", [self.special[part]]).tobytes())
                 continue
             # One capital has two small forms, by its place in the word; tokenizers know only one.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(part):
-                ids = seen.get(word)
-                if ids is None:
-                    ids = self.word(word)
-                    if len(seen) >= KEPT_WORDS:
-                        seen.clear()
-                    if len(word) < 100:
-                        seen[word] = ids
-                out += ids
-        return out
+            out += map(self.seen.__getitem__, part.replace("\n", " ").split(" "))
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -126,7 +147,13 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
 
     def start() -> Callable[[pa.Array], tuple]:
         encoder = WordTokenizer(tokenizer)
-        return lambda column: ([encoder.encode(t or "") for t in column.to_pylist()],)
+
+        def work(column: pa.Array) -> tuple:
+            ids = [encoder.encode(t or "") for t in column.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            return (pa.ListArray.from_arrays(ends, np.concatenate(ids)),)
+
+        return work
 
     return add_columns(docs, text, "ids array<int>", start)
 
@@ -136,7 +163,13 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
 
     def start() -> Callable[[pa.Array], tuple]:
         decoder = WordTokenizer(tokenizer)
-        return lambda column: ([decoder.decode(i or []) for i in column.to_pylist()],)
+
+        def work(column: pa.Array) -> tuple:
+            flat = column.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0)).tolist()
+            return ([decoder.decode(flat[a:b]) for a, b in zip([0, *ends], ends)],)
+
+        return work
 
     return add_columns(docs, ids, "decoded string", start)
 
