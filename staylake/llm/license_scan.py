@@ -59,7 +59,9 @@ NOTICES = {
 
 
 def _words(text: str) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " ")), " ")
+    """The hashes of a text's words: lower-case letters and digits."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _minima(df: DataFrame, stride: int) -> DataFrame:
