@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staylake.llm.rows import add_columns
 
-KEPT_WORDS = 500_000  # encoded words that a task remembers, and as many pieces of text between spaces
+KEPT_WORDS = 250_000  # encoded words that a task remembers, and as many pieces of text between spaces
 
 
 def _byte_letters() -> list[str]:

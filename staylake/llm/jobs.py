@@ -104,7 +104,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     known = counted.where(~F.col("base_failed")).join(labels, "doc_id")
     share = 1 + known.count() // QUALITY_SAMPLE
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    rows = sample.select("poor", *[c.alias(m) for m, c in quality_rules.MEASURES.items()]).collect()
+    rows = sample.select("poor", *[F.expr(sql).alias(m) for m, sql in quality_rules.MEASURES.items()]).collect()
     rules = quality_rules.learn_rules(sorted((r.asDict() for r in rows), key=lambda r: tuple(r.values())))
     judged = counted.withColumn("rule", F.when(~F.col("base_failed"), quality_rules.verdict(rules)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())

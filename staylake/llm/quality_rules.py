@@ -22,17 +22,16 @@ SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
 CAPITALS = bytes(range(65, 91))
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_capitals long"
-# What rules test: the value of a statistic for each unit of another one.
-MEASURES = {
-    "words": F.col("n_words").cast("double"),
-    **{
-        f"{a} / {b}": F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b)), F.lit(0.0))
-        for a, b in [
-            ("word_chars", "n_words"), ("n_symbols", "n_words"), ("n_dup_lines", "n_lines"),
-            ("n_repeat_words", "n_words"), ("n_capitals", "word_chars"), ("n_words", "n_lines"),
-        ]
-    },
-}
+# What rules test, as SQL: the number of words, and statistics for each unit of another one.
+RATIOS = (
+    ("word_chars", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_dup_lines", "n_lines"),
+    ("n_repeat_words", "n_words"),
+    ("n_capitals", "word_chars"),
+    ("n_words", "n_lines"),
+)
+MEASURES = {"words": "double(n_words)"} | {f"{a} / {b}": f"coalesce(try_divide(double({a}), {b}), 0D)" for a, b in RATIOS}
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -87,7 +86,7 @@ class Condition(NamedTuple):
         return (values[self.measure] > self.threshold) == self.above
 
     def column(self) -> Column:
-        value = MEASURES[self.measure]
+        value = F.expr(MEASURES[self.measure])
         return value > self.threshold if self.above else value <= self.threshold
 
 

@@ -64,6 +64,7 @@ def add_columns(
                 values = work(part.column(at))
                 made = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in kept] + made, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
     return df.mapInArrow(run, schema)
 
