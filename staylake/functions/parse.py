@@ -58,9 +58,16 @@ def parse_int(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Plain decimal text as an exact decimal(38,10); anything else NULL."""
+    """Plain decimal text as a decimal(38,10); anything else NULL.
+
+    Text that is too long for the type keeps its order and rounding: nonzero
+    digits after the ninth decimal count as a one in the tenth, and numbers of
+    over 20 digits as 10 ** 20.
+    """
     c = _col(c)
-    return F.when(is_plain_decimal(c), c.try_cast("decimal(38,10)"))
+    most = F.when(c.startswith("-"), F.lit(f"-{10**20}")).otherwise(F.lit(f"{10**20}")).cast("decimal(38,10)")
+    short = F.regexp_replace(c, r"(\.[0-9]{9})[0-9]*[1-9][0-9]*\z", "$11")
+    return F.when(c.rlike(r"^-?0*[1-9][0-9]{20,}(\.[0-9]+)?\z"), most).when(is_plain_decimal(c), short.try_cast("decimal(38,10)"))
 
 
 def parse_double(c: Column | str) -> Column:

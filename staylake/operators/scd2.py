@@ -90,7 +90,10 @@ def scd2_apply(
     incoming = batch.select(*key, *[F.col(c).alias(f"_new_{c}") for c in tracked]).withColumn(
         "_in_batch", F.lit(True)
     )
-    joined = open_.join(incoming, key, "full_outer")
+    # NULL keys match each other, so an unchanged row without a key keeps its version.
+    incoming = incoming.withColumnsRenamed({k: f"_key_{k}" for k in key})
+    same_key = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]
+    joined = open_.join(incoming, same_key, "full_outer").withColumns({k: F.coalesce(k, f"_key_{k}") for k in key})
     has_open = F.col("valid_from").isNotNull()
     in_batch = F.col("_in_batch").isNotNull()
     changed = _differs(

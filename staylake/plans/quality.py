@@ -17,7 +17,6 @@ from staylake.functions.parse import (
     month_start,
     parse_dmy,
     parse_double,
-    parse_int,
     parse_decimal,
     parse_ymd,
     present,
@@ -97,7 +96,7 @@ def listing_rules() -> list[tuple[str, Column]]:
             present("price")
             & (~is_plain_decimal("price") | _outside(parse_decimal("price"), 0, 10000)),
         ),
-        ("bad_availability", _outside(parse_int("availability_30"), 0, 30)),
+        ("bad_availability", _outside(F.when(is_integer_text("availability_30"), parse_decimal("availability_30")), 0, 30)),
         ("bad_score", bad_score),
     ]
 
@@ -129,7 +128,7 @@ def column_rule_violations(raw: DataFrame) -> DataFrame:
     checks += [(c, "unparseable", cond) for c, cond in unparseable]
     out_of_range = [
         ("price", _outside(parse_decimal("price"), 0, 10000)),
-        ("availability_30", _outside(parse_int("availability_30"), 0, 30)),
+        ("availability_30", _outside(F.when(is_integer_text("availability_30"), parse_decimal("availability_30")), 0, 30)),
         *[(c, _outside(parse_double(c), 0, hi)) for c, hi in SCORE_BOUNDS.items()],
     ]
     checks += [(c, "out_of_range", cond) for c, cond in out_of_range]

@@ -106,11 +106,10 @@ def fact_month_rebuild(spark: SparkSession, source_dir: str, new_file: str = "04
     materialize_table(fact, "gold", "fact_listings_rebuilt", partition_by=["month_year"])
 
     arrived = silver.silver_listings_frame(raw.where(F.col("source_file") == F.lit(new_file)))
-    touched = (
-        star.fact_listings(arrived).select("month_year").where(F.col("month_year").isNotNull()).distinct()
-    )
+    # Rows without a valid date have a NULL month, which is rebuilt like any other.
+    touched = star.fact_listings(arrived).select(F.col("month_year").alias("touched_month")).distinct()
     all_rows = star.fact_listings(silver.silver_listings_frame(raw))
-    rebuilt = all_rows.join(F.broadcast(touched), "month_year", "left_semi").select(*fact.columns)
+    rebuilt = all_rows.join(F.broadcast(touched), F.col("month_year").eqNullSafe(F.col("touched_month")), "left_semi").select(*fact.columns)
     replace_partitions(rebuilt, "gold", "fact_listings_rebuilt", ["month_year"])
     return read_stored(spark, "gold", "fact_listings_rebuilt", fact.schema)
 
@@ -125,11 +124,11 @@ def load_static_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_monthly_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads the monthly listing rows into the raw table, partitioned by load month."""
-    return raw_layer.load_monthly_listings(RawTables(spark, source_dir).listings)
+    return raw_layer.replace_all_listings(RawTables(spark, source_dir).listings)
 
 
 def reload_listing_month(spark: SparkSession, source_dir: str, month_file: str = "11_2020.csv") -> DataFrame:
     """Loads all months, then one month again: the table must not change."""
     listings = RawTables(spark, source_dir).listings
-    raw_layer.load_monthly_listings(listings)
+    raw_layer.replace_all_listings(listings)
     return raw_layer.reload_listing_month(listings, month_file)

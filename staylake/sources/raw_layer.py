@@ -24,6 +24,8 @@ from staylake.sources.tables import LISTING_COLUMNS
 
 RAW = "raw"
 LISTINGS_TABLE = "listings"
+# The raw table's only typed columns, whatever kind of file they come from.
+ID_COLUMNS = ("listing_id", "scrape_id", "host_id")
 UNNAMED = re.compile(r"^(Unnamed.*|_c[0-9]+|\s*)$")
 
 
@@ -59,7 +61,7 @@ def align_listing_columns(df: DataFrame, known: Sequence[str] = LISTING_COLUMNS)
     types = dict(df.dtypes)
     return df.select(
         *[
-            (F.col(c) if c in types else F.lit(None).cast("string")).alias(c)
+            (F.col(c) if c in types else F.lit(None)).try_cast("long" if c in ID_COLUMNS else "string").alias(c)
             for c in known
         ]
     )
@@ -83,7 +85,7 @@ def read_monthly_csv_files(spark: SparkSession, paths: Iterable[str]) -> DataFra
         groups.setdefault(header, []).append(p)
     frames = []
     for files in groups.values():
-        df = read_raw_csv(spark, files).withColumn("source_file", F.col("_metadata.file_name"))
+        df = read_raw_csv(spark, files, multi_line=True).withColumn("source_file", F.col("_metadata.file_name"))
         frames.append(align_listing_columns(normalize_columns(df)))
     out = frames[0]
     for f in frames[1:]:
@@ -139,7 +141,8 @@ def load_monthly_listings(listings: DataFrame) -> DataFrame:
 
 def replace_all_listings(listings: DataFrame) -> DataFrame:
     """Stores listing rows as the whole raw listings table, dropping months not present."""
-    return materialize_table(listing_table_schema_frame(listings), RAW, LISTINGS_TABLE, ["load_month"])
+    rows = listing_table_schema_frame(listings)
+    return materialize_table(rows, RAW, LISTINGS_TABLE, ["load_month"])
 
 
 def reload_listing_month(listings: DataFrame, month_file: str) -> DataFrame:

@@ -86,3 +86,16 @@ def test_from_periods_null_aware(spark):
     df = spark.createDataFrame([(1, None, 1), (1, None, 2), (1, 5, 3)], "k int, v int, p int")
     got = sorted((tuple(r) for r in scd2_from_periods(df, ["k"], ["v"], "p").collect()), key=lambda r: r[2])
     assert got == [(1, None, 1, 3), (1, 5, 3, None)]
+
+
+def test_unchanged_null_key_keeps_one_version(spark):
+    from staylake.operators.scd2 import empty_history, scd2_apply
+
+    batch = spark.createDataFrame([(None, "x"), (1, "y")], "k int, v string")
+    history = empty_history(batch, ["k"], ["v"], "date")
+    for day in ("2021-01-01", "2021-02-01"):
+        history = scd2_apply(history, batch, ["k"], ["v"], day)
+    assert sorted((str(r.k), r.v, str(r.valid_from), r.valid_to) for r in history.collect()) == [
+        ("1", "y", "2021-01-01", None),
+        ("None", "x", "2021-01-01", None),
+    ]

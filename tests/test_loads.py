@@ -27,7 +27,7 @@ def test_csv_files_bind_by_name(spark, scratch_dir):
     _write_csv(b, ["price", "listing_id"], [["200", "2"]])
     df = raw_layer.read_monthly_csv_files(spark, [a, b])
     got = sorted((r.listing_id, r.price, r.source_file) for r in df.collect())
-    assert got == [("1", "100", "05_2020.csv"), ("2", "200", "06_2020.csv")]
+    assert got == [(1, "100", "05_2020.csv"), (2, "200", "06_2020.csv")]
 
 
 def test_unknown_column_fails(spark, scratch_dir):

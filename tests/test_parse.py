@@ -58,3 +58,13 @@ def test_names(spark):
         "HILL", "HILL", "HILL", "HILL", "PORT (HILL) BAY",
     ]
     assert _one(spark, ["straße", "NaN", None], lambda c: text.upper_name(c)) == ["STRASSE", "UNKNOWN", "UNKNOWN"]
+
+
+def test_long_numbers_keep_their_order_and_rounding(spark):
+    from decimal import Decimal
+
+    from staylake.functions.parse import parse_price
+
+    texts = ["10000.00000000001", "99.99499999999", "10000", "9" * 30, "-" + "9" * 30, "0.005"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_price("t")).collect()
+    assert [r[0] for r in rows] == [None, Decimal("99.99"), Decimal("10000.00"), None, None, Decimal("0.01")]
