@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a Spark session and the raw landing folder.
 
-A job builds its model from the raw tables, performs the step the warehouse
-needs (writing a table, publishing a view) and returns the resulting
-DataFrame. Writes go to the session's warehouse root (see
+A job takes its models from :class:`staylake.plans.models.Models`, which stores
+cleaned listings and star tables once for each state of the source files,
+performs the step the warehouse needs (writing a table, publishing a view) and
+returns the resulting DataFrame. Writes go to the session's warehouse root (see
 :mod:`staylake.sources.storage`), and returned DataFrames read the stored
 table, so what callers see is what was written.
 """
@@ -15,12 +16,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, geography, history, hosts, insights, marts, quality
+from staylake.plans import analyses, geography, history, hosts, insights, quality
 from staylake.plans.models import DEFAULT_AS_OF, Models
 from staylake.sources.storage import materialize_table, publish_view
 
 SILVER = "silver"
-GOLD = "gold"
 
 
 # --- silver -----------------------------------------------------------------
@@ -28,27 +28,27 @@ GOLD = "gold"
 
 def silver_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, cleaned listing rows, written to the silver layer."""
-    return materialize_table(Models(spark, source_dir).silver_listings, SILVER, "listings")
+    return Models(spark, source_dir).silver_listings
 
 
 def silver_census_g01(spark: SparkSession, source_dir: str) -> DataFrame:
     """LGA code with five population and dwelling counts, written to silver."""
-    return materialize_table(Models(spark, source_dir).silver_census_g01, SILVER, "census_g01")
+    return materialize_table(Models(spark, source_dir).silver_census_g01, SILVER, "silver_census_g01")
 
 
 def silver_census_g02(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed census medians and averages per LGA, written to silver."""
-    return materialize_table(Models(spark, source_dir).silver_census_g02, SILVER, "census_g02")
+    return materialize_table(Models(spark, source_dir).silver_census_g02, SILVER, "silver_census_g02")
 
 
 def silver_lga_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Integer LGA codes with cleaned names, written to silver."""
-    return materialize_table(Models(spark, source_dir).silver_lga_codes, SILVER, "lga_codes")
+    return materialize_table(Models(spark, source_dir).silver_lga_codes, SILVER, "silver_lga_codes")
 
 
 def silver_lga_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trimmed suburb-to-LGA pairs, written to silver."""
-    return materialize_table(Models(spark, source_dir).silver_lga_suburbs, SILVER, "lga_suburbs")
+    return materialize_table(Models(spark, source_dir).silver_lga_suburbs, SILVER, "silver_lga_suburbs")
 
 
 def latest_scrape_per_listing_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,43 +66,37 @@ def area_lga_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly listing fact as the warehouse writes it, partitioned by month."""
-    fact = Models(spark, source_dir).fact
-    return materialize_table(fact, GOLD, "fact_listings", partition_by=["month_year"])
+    return Models(spark, source_dir).fact
 
 
 def fact_listings_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing fact at one row per listing and month, partitioned by month."""
-    fact = Models(spark, source_dir).fact_corrected
-    return materialize_table(fact, GOLD, "fact_listings_corrected", partition_by=["month_year"])
+    return Models(spark, source_dir).fact_corrected
 
 
 def dim_host(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct combination of host attributes."""
-    return materialize_table(Models(spark, source_dir).dim_host, GOLD, "dim_host")
+    return Models(spark, source_dir).dim_host
 
 
 def dim_host_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """One host row per host and month."""
-    return materialize_table(Models(spark, source_dir).dim_host_monthly, GOLD, "dim_host_monthly")
+    return Models(spark, source_dir).dim_host_monthly
 
 
 def dim_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct listing attribute combinations."""
-    return materialize_table(Models(spark, source_dir).dim_listing, GOLD, "dim_listing")
+    return Models(spark, source_dir).dim_listing
 
 
 def dim_property_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct listing, property type, room type and capacity combinations."""
-    return materialize_table(
-        Models(spark, source_dir).dim_property_type, GOLD, "dim_property_type"
-    )
+    return Models(spark, source_dir).dim_property_type
 
 
 def dim_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct LGA and suburb name pairs."""
-    return materialize_table(
-        Models(spark, source_dir).dim_neighbourhood, GOLD, "dim_neighbourhood"
-    )
+    return Models(spark, source_dir).dim_neighbourhood
 
 
 # --- marts (published as views) ---------------------------------------------
@@ -190,7 +184,7 @@ def host_lga_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Multi-listing hosts concentrated in one LGA or spread, as the warehouse computes it."""
     m = Models(spark, source_dir)
     return analyses.host_lga_concentration(
-        m.fact, marts.host_multiplicity(m.dim_host), m.dim_neighbourhood
+        m.fact, m.host_rows, m.dim_neighbourhood
     )
 
 
@@ -313,6 +307,18 @@ def price_change_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataF
     return insights.price_change_by_neighbourhood(Models(spark, source_dir).latest)
 
 
+def host_tenure_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per active listing by years since the host's start."""
+    m = Models(spark, source_dir)
+    return insights.host_tenure_revenue(m.fact_corrected, m.dim_host_monthly)
+
+
+def matched_listing_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price index per LGA and month from listings seen in consecutive months."""
+    m = Models(spark, source_dir)
+    return insights.matched_listing_price_index(m.fact_corrected, m.bridge)
+
+
 def host_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hosts recorded under several spellings of their name."""
     return hosts.host_name_variants(Models(spark, source_dir).silver_listings)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylake.operators.dedup import latest_per_key
 from staylake.operators.ranking import rank_within, top_k
 from staylake.plans.analyses import trailing_months
+from staylake.plans.marts import distinct_hosts
 from staylake.plans.star import HORIZON_NIGHTS
 
 
@@ -168,11 +169,13 @@ def lga_monthly_occupancy(fact_corrected: DataFrame, bridge: DataFrame) -> DataF
     codes = bridge.select(F.col("name").alias("listing_neighbourhood"), "lga_code")
     counted = F.col("has_availability") & F.col("availability_30").between(0, HORIZON_NIGHTS)
     per_lga = (
-        fact_corrected.join(codes, "listing_neighbourhood", "left")
+        fact_corrected.groupBy("listing_neighbourhood", "month_year")
+        .agg(F.count_if(counted).alias("active"), F.sum(F.when(counted, F.col("number_of_stays"))).alias("nights"))
+        .join(codes, "listing_neighbourhood", "left")
         .groupBy("lga_code", "month_year")
         .agg(
-            F.count_if(counted).alias("active_listings"),
-            F.coalesce(F.sum(F.when(counted, F.col("number_of_stays"))), F.lit(0)).cast("long").alias("booked_nights"),
+            F.sum("active").alias("active_listings"),
+            F.coalesce(F.sum("nights"), F.lit(0)).cast("long").alias("booked_nights"),
         )
     )
     available = F.col("active_listings") * HORIZON_NIGHTS
@@ -253,22 +256,25 @@ def superhost_revenue_gap(fact_corrected: DataFrame, dim_host_monthly: DataFrame
     """
     flags = dim_host_monthly.select("host_id", "month_year", "host_is_superhost")
     codes = bridge.select(F.col("name").alias("listing_neighbourhood"), "lga_code")
-    rows = (
+    per_area = (
         fact_corrected.join(flags, ["host_id", "month_year"], "inner")
-        .join(codes, "listing_neighbourhood", "inner")
-        .where(F.col("lga_code").isNotNull() & F.col("host_is_superhost").isNotNull())
+        .where(F.col("host_is_superhost").isNotNull())
+        .groupBy("listing_neighbourhood", "month_year", "host_is_superhost")
+        .agg(F.count_if("has_availability").alias("active"), F.sum("estimated_revenue").alias("revenue"))
     )
     superhost = F.col("host_is_superhost")
-    active = F.col("has_availability")
+
+    def months(flag):
+        return F.coalesce(F.sum(F.when(flag, F.col("active"))), F.lit(0))
 
     def per_active(flag):
-        revenue = F.sum(F.when(flag, F.col("estimated_revenue"))).cast("double")
-        months = F.count_if(flag & active)
-        return F.try_divide(revenue, F.nullif(months, F.lit(0)).cast("double"))
+        revenue = F.sum(F.when(flag, F.col("revenue"))).cast("double")
+        return F.try_divide(revenue, F.nullif(months(flag), F.lit(0)).cast("double"))
 
-    agg = rows.groupBy("lga_code", "month_year").agg(
-        F.count_if(superhost & active).alias("superhost_active_listings"),
-        F.count_if(~superhost & active).alias("other_active_listings"),
+    mapped = per_area.join(codes, "listing_neighbourhood", "inner").where(F.col("lga_code").isNotNull())
+    agg = mapped.groupBy("lga_code", "month_year").agg(
+        months(superhost).alias("superhost_active_listings"),
+        months(~superhost).alias("other_active_listings"),
         per_active(superhost).alias("superhost_revenue_per_active_listing"),
         per_active(~superhost).alias("other_revenue_per_active_listing"),
     )
@@ -330,3 +336,50 @@ def price_change_by_neighbourhood(latest: DataFrame) -> DataFrame:
             F.nullif(F.col("compared_listings"), F.lit(0)).cast("double"),
         ),
     )
+
+
+def host_tenure_revenue(fact_corrected: DataFrame, dim_host_monthly: DataFrame) -> DataFrame:
+    """Revenue per active listing by the whole years that hosts have been listed.
+
+    Years are counted from the month of ``host_since`` to the row's month. They
+    are NULL, a group of its own, where the host's start is unknown or lies later.
+    """
+    since = dim_host_monthly.select("host_id", "month_year", "host_since")
+    months = _month_index() - _month_index("host_since")
+    rows = fact_corrected.join(since, ["host_id", "month_year"], "left")
+    agg = rows.groupBy(F.when(months >= 0, F.floor(months / 12).cast("int")).alias("tenure_years")).agg(
+        distinct_hosts().alias("hosts"),
+        F.count_if("has_availability").alias("active_listing_months"),
+        F.sum("estimated_revenue").cast("decimal(38,2)").alias("estimated_revenue"),
+    )
+    per_active = F.try_divide(F.col("estimated_revenue").cast("double"), F.col("active_listing_months").cast("double"))
+    return agg.withColumn("revenue_per_active_listing", per_active)
+
+
+def matched_listing_price_index(fact_corrected: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Monthly price index per LGA from listings that have a price in consecutive months.
+
+    The monthly change is the geometric mean of the listings' price ratios, so
+    listings that come or go don't move the index. It starts from 100.
+    """
+    by_month = Window.partitionBy("listing_id").orderBy("month_year")
+    priced = fact_corrected.where((F.col("price") > 0) & F.col("month_year").isNotNull())
+    ratio = F.ln(F.col("price").cast("double")) - F.ln(F.lag("price").over(by_month).cast("double"))
+    consecutive = F.lag("month_year").over(by_month) == F.add_months("month_year", -1)
+    pairs = priced.select("listing_neighbourhood", "month_year", F.when(consecutive, ratio).alias("ratio"))
+    per_area = pairs.groupBy("listing_neighbourhood", "month_year").agg(F.count("ratio").alias("n"), F.sum("ratio").alias("change"))
+    codes = bridge.where(F.col("lga_code").isNotNull()).select(F.col("name").alias("listing_neighbourhood"), "lga_code")
+    per_lga = (
+        per_area.where("n > 0")
+        .join(codes, "listing_neighbourhood", "inner")
+        .groupBy("lga_code", "month_year")
+        .agg(F.sum("n").alias("matched_listings"), (F.sum("change") / F.sum("n")).alias("change"))
+    )
+    so_far = Window.partitionBy("lga_code").orderBy("month_year").rowsBetween(Window.unboundedPreceding, 0)
+    return per_lga.select(
+        "lga_code",
+        "month_year",
+        "matched_listings",
+        F.exp("change").alias("monthly_change"),
+        (F.exp(F.sum("change").over(so_far)) * 100).alias("price_index"),
+    )

@@ -24,6 +24,14 @@ from pyspark.sql import functions as F
 from staylake.operators.trends import period_change
 
 
+def distinct_hosts() -> Column:
+    """Distinct hosts of a group, counted by their inverted ids.
+
+    A count of ``host_id`` itself would reuse the partitioning of the join
+    before it, and adaptive execution couldn't split a hot host in that join.
+    """
+    return F.count_distinct(F.bitwise_not("host_id"))
+
 
 def _active() -> Column:
     return F.col("has_availability")
@@ -90,7 +98,7 @@ def weighted_mart_aggregates(weight: Column, revenue_rows: Column | None) -> lis
         F.max(price).alias("max_price"),
         F.percentile(price, F.lit(0.5), weight).alias("median_price"),
         _weighted_mean(price, weight).alias("avg_price"),
-        F.count_distinct("host_id").alias("distinct_hosts"),
+        distinct_hosts().alias("distinct_hosts"),
         F.sum("k_super_row").alias("_superhost_rows"),
         _weighted_mean(F.col("review_scores_rating"), weight).alias("avg_review_scores_rating"),
         _weighted_sum(F.col("number_of_stays"), weight, _active()).cast("long").alias("total_stays"),
@@ -116,10 +124,13 @@ def _as_written_rate() -> Column:
     return (F.expr("cast(_superhost_rows as long) div distinct_hosts") * 100).cast("long")
 
 
-def mart_listing_neighbourhood(fact: DataFrame, dim_host: DataFrame) -> DataFrame:
-    """Neighbourhood x month metrics over fact rows joined to every host dimension row."""
+def mart_listing_neighbourhood(fact: DataFrame, host_rows: DataFrame) -> DataFrame:
+    """Neighbourhood x month metrics over fact rows joined to every host dimension row.
+
+    ``host_rows`` is :func:`host_multiplicity` of the host dimension.
+    """
     keys = ["listing_neighbourhood"]
-    joined = fact.join(host_multiplicity(dim_host), "host_id", "inner").withColumn(
+    joined = fact.join(host_rows, "host_id", "inner").withColumn(
         "k_super_row", F.col("k_super")
     )
     agg = joined.groupBy(*keys, "month_year").agg(
@@ -130,7 +141,7 @@ def mart_listing_neighbourhood(fact: DataFrame, dim_host: DataFrame) -> DataFram
 
 
 def mart_property_type(
-    fact: DataFrame, dim_property_type: DataFrame, dim_host: DataFrame
+    fact: DataFrame, dim_property_type: DataFrame, host_rows: DataFrame
 ) -> DataFrame:
     """Property type x room type x capacity x month metrics, as written.
 
@@ -140,7 +151,7 @@ def mart_property_type(
     keys = ["property_type", "room_type", "accommodates"]
     joined = (
         fact.join(dim_property_type, "listing_id", "inner")
-        .join(host_multiplicity(dim_host), "host_id", "inner")
+        .join(host_rows, "host_id", "inner")
         .withColumn("k_super_row", F.col("k_super"))
     )
     agg = joined.groupBy(*keys, "month_year").agg(
@@ -161,10 +172,10 @@ def corrected_aggregates() -> list[Column]:
         F.max(price).alias("max_price"),
         F.percentile(price, F.lit(0.5)).alias("median_price"),
         F.avg(price.cast("double")).alias("avg_price"),
-        F.count_distinct("host_id").alias("distinct_hosts"),
+        distinct_hosts().alias("distinct_hosts"),
         # A FILTER on the same distinct column shares its distinct group, so
         # Spark expands rows into two projections rather than three.
-        F.expr("count(DISTINCT host_id) FILTER (WHERE host_is_superhost)").alias("_superhost_hosts"),
+        F.expr("count(DISTINCT ~host_id) FILTER (WHERE host_is_superhost)").alias("_superhost_hosts"),
         F.avg("review_scores_rating").alias("avg_review_scores_rating"),
         F.sum(F.when(_active(), F.col("number_of_stays"))).cast("long").alias("total_stays"),
         F.avg(F.col("estimated_revenue").cast("double")).alias(
@@ -262,7 +273,7 @@ def mart_host_neighbourhood_corrected(
     )
     agg = joined.groupBy("lga_code", "month_year").agg(
         F.first("lga_name", ignorenulls=True).alias("host_neighbourhood_lga"),
-        F.count_distinct("host_id").alias("distinct_hosts"),
+        distinct_hosts().alias("distinct_hosts"),
         F.count_if(_active()).alias("active_listings"),
         F.sum("estimated_revenue").cast("decimal(38,2)").alias("estimated_revenue"),
     )

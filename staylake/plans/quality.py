@@ -190,10 +190,13 @@ def key_integrity_check(
 ) -> DataFrame:
     """Counts of duplicate keys and orphan references, one row per check."""
 
-    def one(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-            F.lit(name).alias("check_name"), "violations"
-        )
+    def one(name: str, df: DataFrame, rows: Column | None = None) -> DataFrame:
+        violations = F.count(F.lit(1)) if rows is None else F.coalesce(F.sum(rows), F.lit(0))
+        return df.agg(violations.cast("long").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+
+    def without_match(column: str, known: DataFrame) -> DataFrame:
+        # Counted first: a host or neighbourhood with a large share of the rows joins as one.
+        return fact.groupBy(column).count().join(known, column, "left_anti")
 
     def dup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
         return df.groupBy(*keys).count().where(F.col("count") > 1)
@@ -210,11 +213,13 @@ def key_integrity_check(
         one("dim_property_type_duplicate_key", dup_keys(dim_property_type, ["listing_id"])),
         one(
             "fact_orphan_host",
-            fact.select("host_id").join(host_ids, "host_id", "left_anti"),
+            without_match("host_id", host_ids),
+            F.col("count"),
         ),
         one(
             "fact_unmapped_neighbourhood",
-            fact.select("listing_neighbourhood").join(mapped, "listing_neighbourhood", "left_anti"),
+            without_match("listing_neighbourhood", mapped),
+            F.col("count"),
         ),
         one(
             "suburb_in_several_lgas",

@@ -873,6 +873,36 @@ SELECT *, price_changes::DOUBLE / nullif(compared_listings, 0) AS change_share F
 """
 )
 
+QUERIES["host_tenure_revenue"] = _with(
+    """
+, r AS (
+  SELECT f.*, datediff('month', h.host_since, f.month_year) AS months
+  FROM fact_c f LEFT JOIN dim_host_m h USING (host_id, month_year)),
+g AS (
+  SELECT CASE WHEN months >= 0 THEN (months // 12)::INTEGER END AS tenure_years,
+    count(DISTINCT host_id) AS hosts,
+    count(*) FILTER (WHERE has_availability) AS active_listing_months,
+    sum(estimated_revenue)::DECIMAL(38,2) AS estimated_revenue
+  FROM r GROUP BY ALL)
+SELECT *, estimated_revenue::DOUBLE / nullif(active_listing_months, 0) AS revenue_per_active_listing FROM g
+"""
+)
+
+QUERIES["matched_listing_price_index"] = _with(
+    """
+, pairs AS (
+  SELECT a.listing_neighbourhood AS name, a.month_year, ln(a.price::DOUBLE / b.price::DOUBLE) AS ratio
+  FROM fact_c a JOIN fact_c b ON a.listing_id = b.listing_id AND b.month_year = a.month_year - INTERVAL 1 MONTH
+  WHERE a.price > 0 AND b.price > 0),
+g AS (
+  SELECT lga_code, month_year, count(*) AS matched_listings, avg(ratio) AS change
+  FROM pairs JOIN bridge USING (name) WHERE lga_code IS NOT NULL GROUP BY ALL)
+SELECT lga_code, month_year, matched_listings, exp(change) AS monthly_change,
+  100 * exp(sum(change) OVER (PARTITION BY lga_code ORDER BY month_year)) AS price_index
+FROM g
+"""
+)
+
 
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)

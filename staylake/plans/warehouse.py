@@ -77,11 +77,12 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         star.fact_listings(silver_listings), "gold", "fact_listings", partition_by=["month_year"]
     )
     written["fact_listings"] = fact
+    host_rows = materialize_table(marts.host_multiplicity(written["dim_host"]), "gold", "host_rows")
     written["mart_listing_neighbourhood"] = publish_view(
-        marts.mart_listing_neighbourhood(fact, written["dim_host"]), "dm_listing_neighbourhood"
+        marts.mart_listing_neighbourhood(fact, host_rows), "dm_listing_neighbourhood"
     )
     written["mart_property_type"] = publish_view(
-        marts.mart_property_type(fact, written["dim_property_type"], written["dim_host"]),
+        marts.mart_property_type(fact, written["dim_property_type"], host_rows),
         "dm_property_type",
     )
     written["mart_host_neighbourhood"] = publish_view(

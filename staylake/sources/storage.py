@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "staylake.warehouse.dir"
 
@@ -69,6 +70,35 @@ def materialize_table(
     return read_stored(spark, layer, name, df.schema)
 
 
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the present content of some tables: it changes with the files' paths, sizes and times.
+
+    Only the files' descriptions are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    total = files.agg(F.count(F.lit(1)).alias("n"), F.sum(marks).alias("marks"))
+    return total.select(F.sha2(F.concat_ws(" ", "n", "marks"), 256)).first()[0][:16]
+
+
+def _is_written(spark: SparkSession, path: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def keep_table(df: DataFrame, layer: str, name: str, version: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The stored table of a version of the input, written from ``df`` unless it is complete already.
+
+    Versions have folders of their own, so a table never changes under a
+    query or view that reads it, and a write that failed is done again.
+    """
+    spark = df.sparkSession
+    path = f"{warehouse_root(spark)}/versions/{version}/{layer}/{name}"
+    if not _is_written(spark, path):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def replace_partitions(df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions that ``df`` has rows for; others stay untouched."""
     spark = df.sparkSession

@@ -38,3 +38,36 @@ def test_plan_is_distributed(spark, sf001, name):
         assert "ArrowEvalPython" not in plan
     if name not in SMALL_FINAL_STEP:
         assert "SinglePartition" not in plan
+
+
+# Small tables with the limits of large ones: no broadcast, and partitions count as skewed early.
+LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+}
+
+
+@pytest.mark.parametrize("name", [
+    "mart_listing_neighbourhood", "mart_property_type", "mart_host_neighbourhood",
+    "mart_listing_neighbourhood_corrected", "mart_property_type_corrected", "superhost_revenue_gap",
+])
+def test_hot_hosts_are_split_over_tasks(spark, sf001, name):
+    before = {k: spark.conf.get(k, None) for k in LARGE}
+    try:
+        for k, v in LARGE.items():
+            spark.conf.set(k, v)
+        result = getattr(jobs, name)(spark, sf001)
+        result.collect()
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_later_jobs_read_stored_tables(spark, sf001):
+    jobs.mart_listing_neighbourhood_corrected(spark, sf001)
+    assert not any("listing_scrapes" in f for f in jobs.mart_listing_neighbourhood_corrected(spark, sf001).inputFiles())
