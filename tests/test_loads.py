@@ -136,3 +136,26 @@ def test_static_csv_sources_keep_text(spark, scratch_dir):
 
     stored = sorted(tuple(r) for r in read_stored(spark, "raw", "census_g02").collect())
     assert stored == [("LGA10050", " 48 "), ("LGA10060", "3.0")]
+
+
+def test_csv_stream_resumes_and_equals_batch_load(spark, scratch_dir):
+    # Made-up monthly files without a source_file column. One month spans two
+    # files, one name holds a line break, and the last file lands after a stop.
+    header = ["listing_id", "host_name", "price"]
+    os.makedirs(f"{scratch_dir}/landing/05_2020")
+    _write_csv(f"{scratch_dir}/landing/05_2020/a.csv", header, [["1", '"Ann\nLee"', "100"], ["1", '"Ann\nLee"', "100"]])
+    _write_csv(f"{scratch_dir}/landing/05_2020/b.csv", header, [["2", "", "50.0"]])
+    schema = "listing_id string, host_name string, price string"
+
+    def run():
+        table = streams.ingest_listings_stream(
+            spark, f"{scratch_dir}/landing/*", schema, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint", fmt="csv"
+        )
+        return sorted((r.listing_id, r.host_name, r.price, r.source_file, str(r.load_month)) for r in table.collect())
+
+    may = [(1, "Ann\nLee", "100", "05_2020.csv", "2020-05-01")] * 2 + [(2, None, "50.0", "05_2020.csv", "2020-05-01")]
+    assert run() == may
+    _write_csv(f"{scratch_dir}/landing/06_2020.csv", header, [["3", "Bo", "70"]])
+    june = [(3, "Bo", "70", "06_2020.csv", "2020-06-01")]
+    assert run() == may + june
+    assert run() == may + june
