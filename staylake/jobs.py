@@ -16,8 +16,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, geography, history, hosts, insights, quality
+from staylake.plans import analyses, delivery, geography, history, hosts, insights, price_effects, publications, quality, silver
 from staylake.plans.models import DEFAULT_AS_OF, Models
+from staylake.sources.catalog import publish_table
 from staylake.sources.storage import materialize_table, publish_view
 
 SILVER = "silver"
@@ -402,6 +403,21 @@ def quarantine_listing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def strict_silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver listings without a lost value, as the table ``silver.strict_listings``.
+
+    Rows that break a rule, or of which cleaning would lose a value, are
+    stored apart with the reason. Any such value among the others would stop the
+    load, and the table would stay as it was.
+    """
+    raw = Models(spark, source_dir).raw.listings
+    lost = F.concat(F.lit("untypable_"), silver.first_lost_column())
+    checked = raw.withColumn("reason", F.coalesce(quality.first_failing_rule(), lost))
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("set_aside"))
+    stored = materialize_table(checked.withColumn("outcome", outcome), "quality", "strict_rows", partition_by=["outcome"])
+    return publish_table(silver.strict_listings_frame(stored.where("outcome = 'clean'")), SILVER, "strict_listings")
+
+
 def column_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, not-null and range violations per raw listing column."""
     return quality.column_rule_violations(Models(spark, source_dir).raw.listings)
@@ -424,3 +440,34 @@ def key_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
         m.silver_lga_codes,
         m.silver_census_g02,
     )
+
+
+# --- deliveries -------------------------------------------------------------
+
+
+def sorted_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes three marts and two analyses as CSV reports in reading order; one row per report line."""
+    builders = {
+        f.__name__: f
+        for f in (
+            mart_listing_neighbourhood_corrected,
+            mart_property_type_corrected,
+            mart_host_neighbourhood_corrected,
+            best_listing_type,
+            host_lga_concentration_corrected,
+        )
+    }
+    return delivery.write_reports(
+        spark, {name: (builders[name](spark, source_dir), keys) for name, keys in delivery.SORTED_REPORTS.items()}
+    )
+
+
+def mart_publication_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the neighbourhood mart said after each monthly file, one row per version."""
+    built = publications.mart_publication_history(Models(spark, source_dir).raw.listings)
+    return materialize_table(built, "history", "mart_publications")
+
+
+def listing_price_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What capacity, room type and superhost status add to a listing's price."""
+    return price_effects.listing_price_effects(Models(spark, source_dir).latest)

@@ -191,16 +191,24 @@ def _corrected_rate() -> Column:
     )
 
 
+def neighbourhood_months(fact_corrected: DataFrame, dim_host_monthly: DataFrame) -> DataFrame:
+    """The corrected neighbourhood metrics that depend on one month's rows alone."""
+    hosts = dim_host_monthly.select("host_id", "month_year", "host_is_superhost")
+    joined = fact_corrected.join(hosts, ["host_id", "month_year"], "inner")
+    agg = joined.groupBy("listing_neighbourhood", "month_year").agg(*corrected_aggregates())
+    return agg.withColumn("superhost_rate", _corrected_rate())
+
+
+def with_neighbourhood_changes(months: DataFrame) -> DataFrame:
+    """The corrected neighbourhood mart from :func:`neighbourhood_months` of all months."""
+    return _finish(months, ["listing_neighbourhood"], mask_null_keys=False, extra=["estimated_revenue"])
+
+
 def mart_listing_neighbourhood_corrected(
     fact_corrected: DataFrame, dim_host_monthly: DataFrame
 ) -> DataFrame:
     """Neighbourhood x month metrics with one host row per month and no fan-out."""
-    keys = ["listing_neighbourhood"]
-    hosts = dim_host_monthly.select("host_id", "month_year", "host_is_superhost")
-    joined = fact_corrected.join(hosts, ["host_id", "month_year"], "inner")
-    agg = joined.groupBy(*keys, "month_year").agg(*corrected_aggregates())
-    agg = agg.withColumn("superhost_rate", _corrected_rate())
-    return _finish(agg, keys, mask_null_keys=False, extra=["estimated_revenue"])
+    return with_neighbourhood_changes(neighbourhood_months(fact_corrected, dim_host_monthly))
 
 
 def mart_property_type_corrected(

@@ -8,11 +8,12 @@ only rows missing their identifying fields are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.parse import (
     extract_code,
+    is_flag_text,
     parse_dmy,
     parse_double,
     parse_flag,
@@ -85,31 +86,66 @@ G02_COLUMNS = (
 G02_DOUBLE_MEASURES = ("average_num_psns_per_bedroom", "average_household_size")
 
 
-def silver_listings_frame(raw: DataFrame) -> DataFrame:
-    """Typed listing rows; rows without a listing id are dropped, repeats kept."""
-    scores = [parse_score(c, hi).alias(c) for c, hi in SCORE_BOUNDS.items()]
+def listing_columns() -> dict[str, Column]:
+    """Each silver listing column, typed and cleaned from the raw column of its name."""
     # Ids arrive as integers from Parquet and as text from CSV; text that is
     # no integer becomes NULL rather than failing the job.
     ids = {c: F.col(c).try_cast("long") for c in ("listing_id", "scrape_id", "host_id")}
-    return raw.where(ids["listing_id"].isNotNull()).select(
-        ids["listing_id"].alias("listing_id"),
-        ids["scrape_id"].alias("scrape_id"),
-        parse_ymd("scraped_date").alias("scraped_date"),
-        ids["host_id"].alias("host_id"),
-        default_text("host_name", "Unknown").alias("host_name"),
-        parse_dmy("host_since").alias("host_since"),
-        parse_flag_nullable("host_is_superhost").alias("host_is_superhost"),
-        upper_name("host_neighbourhood", "UNKNOWN").alias("host_neighbourhood"),
-        F.col("listing_neighbourhood"),
-        F.col("property_type"),
-        F.col("room_type"),
-        parse_int("accommodates").alias("accommodates"),
-        parse_price("price").alias("price"),
-        parse_flag("has_availability").alias("has_availability"),
-        parse_int("availability_30").alias("availability_30"),
-        parse_int("number_of_reviews").alias("number_of_reviews"),
-        *scores,
-    )
+    typed = {
+        **ids,
+        "scraped_date": parse_ymd("scraped_date"),
+        "host_name": default_text("host_name", "Unknown"),
+        "host_since": parse_dmy("host_since"),
+        "host_is_superhost": parse_flag_nullable("host_is_superhost"),
+        "host_neighbourhood": upper_name("host_neighbourhood", "UNKNOWN"),
+        "listing_neighbourhood": F.col("listing_neighbourhood"),
+        "property_type": F.col("property_type"),
+        "room_type": F.col("room_type"),
+        "accommodates": parse_int("accommodates"),
+        "price": parse_price("price"),
+        "has_availability": parse_flag("has_availability"),
+        "availability_30": parse_int("availability_30"),
+        "number_of_reviews": parse_int("number_of_reviews"),
+        **{c: parse_score(c, hi) for c, hi in SCORE_BOUNDS.items()},
+    }
+    return {c: typed[c] for c in SILVER_LISTING_COLUMNS}
+
+
+def silver_listings_frame(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed listing rows; rows without a listing id are dropped, repeats kept.
+
+    ``carry`` names further raw columns to keep as they are.
+    """
+    typed = listing_columns()
+    return raw.where(typed["listing_id"].isNotNull()).select(*[v.alias(c) for c, v in typed.items()], *carry)
+
+
+def _lost(name: str, typed: Column) -> Column:
+    """True where a raw cell holds a value that cleaning would lose."""
+    text = F.col(name).cast("string")
+    kept = is_flag_text(name) if name == "has_availability" else typed.isNotNull()
+    return present(text) & ~F.coalesce(kept, F.lit(False))
+
+
+def first_lost_column() -> Column:
+    """The first column of a raw listing row whose value cleaning would lose, NULL if it keeps all."""
+    return F.coalesce(*[F.when(_lost(c, typed), F.lit(c)) for c, typed in listing_columns().items()])
+
+
+def strict_listings_frame(raw: DataFrame) -> DataFrame:
+    """Typed listing rows, one for each raw row, where a value that can't be typed fails the job.
+
+    The error names the column and the value. Missing cells are treated as in
+    :func:`silver_listings_frame`, but a missing listing id fails as well.
+    """
+
+    def strict(name: str, typed: Column) -> Column:
+        text = F.col(name).cast("string")
+        wrong = _lost(name, typed) | text.isNull() if name == "listing_id" else _lost(name, typed)
+        error = F.raise_error(F.concat(F.lit(f"{name} can't hold the value "), F.coalesce(text, F.lit("NULL"))))
+        return F.when(wrong, error).otherwise(typed).alias(name)
+
+    return raw.select(*[strict(c, typed) for c, typed in listing_columns().items()])
 
 
 def silver_census_g01_frame(raw: DataFrame) -> DataFrame:

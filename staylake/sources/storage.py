@@ -111,6 +111,13 @@ def replace_partitions(df: DataFrame, layer: str, name: str, partition_by: list[
     )
 
 
+def replace_partition(df: DataFrame, layer: str, name: str, column: str, value) -> None:
+    """Puts ``df`` in the place of one partition of a stored table; without rows, the partition is empty then."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    rows = df.where(F.col(column).eqNullSafe(F.lit(value))).drop(column)
+    rows.write.mode("overwrite").parquet(f"{table_location(df.sparkSession, layer, name)}/{column}={folder}")
+
+
 def read_stored(spark: SparkSession, layer: str, name: str, schema=None) -> DataFrame:
     """A stored table; with a schema, partition columns keep their types and order."""
     path = table_location(spark, layer, name)
