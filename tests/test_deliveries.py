@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staylake import jobs
 from staylake.functions.parse import file_month
-from staylake.plans import delivery, history, marts, named_marts, price_effects, publications, silver, star
+from staylake.plans import delivery, marts, named_marts, price_effects, publications, silver, star
 from staylake.plans.models import Models
 from staylake.sources.catalog import publish_table
 from tests.compare import diff
