@@ -33,7 +33,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class _Words(NamedTuple):
-    """The words of some texts in a row, with one separator after each text."""
+    """The words of some texts in a row, with one separator before the first text and one after each."""
 
     names: np.ndarray
     starts: np.ndarray  # where each text's words start
@@ -43,11 +43,10 @@ class _Words(NamedTuple):
 def _read(texts: list[bytes | None]) -> tuple[_Words, list[list[bytes]]]:
     split = [(t or b"").split() for t in texts]
     counts = np.array([len(w) for w in split], np.int64)
-    starts = np.cumsum(counts + 1) - counts - 1
-    names = np.empty(int(counts.sum()) + len(split), np.uint64)
-    names[starts + counts] = 0
+    starts = np.cumsum(counts + 1) - counts
+    names = np.zeros(int(counts.sum()) + len(split) + 1, np.uint64)
     inside = np.ones(len(names), bool)
-    inside[starts + counts] = False
+    inside[0] = inside[starts + counts] = False
     names[inside] = np.fromiter((xxhash.xxh64_intdigest(w) for words in split for w in words), np.uint64, int(counts.sum()))
     return _Words(names, starts, counts), split
 
@@ -65,7 +64,7 @@ def _symbols(words: _Words, rounds: int) -> tuple[np.ndarray, np.ndarray, np.nda
     low = np.arange(len(names))
     high = low + 1
     ends = np.zeros(len(names), bool)
-    ends[words.starts + words.counts] = True
+    ends[0] = ends[words.starts + words.counts] = True
     salts = np.arange(1, rounds + 1, dtype=np.uint64) * MIX
     for n in range(rounds):
         left = (_mix(names + salts[n]) >> np.uint64(63)).astype(bool)

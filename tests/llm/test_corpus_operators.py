@@ -69,6 +69,15 @@ def test_repeated_passages_equal_brute_force(docs, none):
     assert substring_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_anchors_do_not_depend_on_the_place_of_a_passage():
+    draw = random.Random(9)
+    for _ in range(300):
+        passage, before, after = (" ".join(str(draw.random()) for _ in range(20)) for _ in range(3))
+        words, _ = substring_dedup._read([passage.encode(), f"{before} {passage} {after}".encode()])
+        starts, anchors, _ = substring_dedup._anchors(words, 20)
+        assert anchors[0] == anchors[starts == words.starts[1] + 20][0]
+
+
 def test_window_hashes_depend_on_content_only():
     names = np.random.default_rng(3).integers(0, 2**63, 90, dtype=np.uint64)
     both = np.concatenate([names, names[10:60]])
