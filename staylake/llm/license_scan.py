@@ -4,11 +4,14 @@ Only DataFrame expressions run here. A text is cut into overlapping windows of
 a few word shingles. Notices are cut the same way, at every offset, so that a
 window inside a copy of a notice meets an equal one. Windows that share a
 minimum with a notice name it as a candidate; the share of the notice's
-shingles that stand around the window then decides.
+shingles that stand around the window then decides. Notices too short for a
+shingle are looked for as whole runs of words.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +22,33 @@ WINDOW = 4  # shingles in a window; windows overlap by SHINGLE - 1 words
 BANDS = 16
 MOST_NOTICES = 5_000
 
-# Opening sentences of standard licence notices, by SPDX identifier.
+GNU_NOTICE = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as"
+    " published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+# Sentences of standard licence notices, by SPDX identifier; LicenseRef- marks those that SPDX has no identifier for.
 NOTICES = {
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        GNU_NOTICE.format(work="program", name="Affero General Public License", version="3"),
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
+    "BSD-2-Clause": [
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
+        " disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
+    ],
     "BSD-3-Clause": [
+        "used to endorse or promote products derived from this software without specific prior written permission",
+    ],
+    "CC0-1.0": [
+        "CC0 1.0 Universal",
+        "waived all copyright and related or neighboring rights to",
+    ],
+    # The licences with two and three clauses share it.
+    "LicenseRef-BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
     ],
@@ -41,11 +64,28 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2",
+        GNU_NOTICE.format(work="program", name="General Public License", version="2"),
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
+        GNU_NOTICE.format(work="program", name="General Public License", version="3"),
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1",
+        GNU_NOTICE.format(work="library", name="Lesser General Public License", version="2.1"),
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        GNU_NOTICE.format(work="program", name="Lesser General Public License", version="3"),
+    ],
+    "LicenseRef-All-Rights-Reserved": [
+        "All rights reserved.",
     ],
     "MIT": [
         "Released under the MIT License",
@@ -58,10 +98,14 @@ NOTICES = {
 }
 
 
+def _plain(text: Column) -> Column:
+    """A text's words, lower-case letters and digits, with one space between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
 def _words(text: str) -> Column:
-    """The hashes of a text's words: lower-case letters and digits."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    """The hashes of a text's words."""
+    return F.transform(F.split(_plain(F.col(text)), " "), lambda word: F.xxhash64(word))
 
 
 def _minima(df: DataFrame, stride: int) -> DataFrame:
@@ -85,6 +129,15 @@ def _shingles(words: Column) -> Column:
     return F.when(F.size(words) >= SHINGLE, F.array_distinct(hashes)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _whole_runs(texts: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """(id, license, share) for notices (license, text) all of whose words stand in a text in a row."""
+    spaced = lambda text: F.concat(F.lit(" "), _plain(text), F.lit(" "))
+    runs = F.array(*[F.struct(F.lit(name).alias("license"), spaced(F.lit(notice)).alias("words")) for name, notice in notices])
+    plain = texts.select("id", spaced(F.col("text")).alias("plain"))
+    found = plain.select("id", F.explode(F.filter(runs, lambda run: F.contains(F.col("plain"), run.words))).alias("run"))
+    return found.select("id", "run.license", F.lit(1.0).alias("share"))
+
+
 def find_notices(
     docs: DataFrame,
     notices: dict[str, list[str]] = NOTICES,
@@ -97,8 +150,8 @@ def find_notices(
     Case and punctuation don't count. A notice counts from ``least_share`` of
     its shingles on, all around one place. Documents without a notice, NULL
     texts among them, have no row; rows with equal ids count as one document.
-    Notices of under five words can't be found, and there may be at most
-    ``MOST_NOTICES``, as they go to every task.
+    Notices of under five words count only as a whole. There may be at most
+    ``MOST_NOTICES`` notices, as they go to every task.
     """
     rows = [(n, name, notice) for n, (name, notice) in enumerate((k, t) for k, texts in notices.items() for t in texts)]
     if len(rows) > MOST_NOTICES:
@@ -120,4 +173,8 @@ def find_notices(
 
     checked = texts.join(places, F.col("id").eqNullSafe(F.col("met_id"))).withColumn("words", _words("text"))
     found = checked.select("id", F.inline(F.transform("places", lambda p: F.struct(p.license.alias("license"), share(p).alias("share")))))
-    return found.where(F.col("share") >= least_share).groupBy(F.col("id").alias(doc_id), "license").agg(F.max("share").alias("share"))
+    found = found.where(F.col("share") >= least_share)
+    short = [(name, notice) for _, name, notice in rows if 0 < len(re.findall(r"[^\W_]+", notice)) < SHINGLE]
+    if short:
+        found = found.union(_whole_runs(texts, short))
+    return found.groupBy(F.col("id").alias(doc_id), "license").agg(F.max("share").alias("share"))

@@ -255,6 +255,13 @@ def test_licence_notices(spark, none):
     assert license_scan.find_notices(none).count() == 0
 
 
+def test_licence_notices_of_few_words(spark):
+    texts = ["Some text. All rights\nreserved.", "(c) ALL RIGHTS RESERVED", "all rights reservedly", "Overall rights reserved", "CC0 1.0 Universal"]
+    found = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert {tuple(r) for r in found.collect()} == {(0, reserved, 1.0), (1, reserved, 1.0), (4, "CC0-1.0", 1.0)}
+
+
 def test_token_totals_count_each_batch_once(spark, scratch_dir):
     schema = "source string, lang string, tokenizer string, n_tokens long, sign int"
     came = spark.createDataFrame([("a", "en", "t", 5, 1), ("a", "en", "t", 7, 1), (None, None, "t", 1, 1)], schema)
