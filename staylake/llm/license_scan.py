@@ -4,7 +4,8 @@ Only DataFrame expressions run here. A text is cut into overlapping windows of
 a few word shingles. Notices are cut the same way, at every offset, so that a
 window inside a copy of a notice meets an equal one. Windows that share a
 minimum with a notice name it as a candidate; the share of the notice's
-shingles that stand around the window then decides. Notices too short for a
+shingles that stand around the window then decides, together with the words
+that tell a licence from others of nearly the same wording. Notices too short for a
 shingle are looked for as whole runs of words.
 """
 
@@ -97,15 +98,34 @@ NOTICES = {
     ],
 }
 
+# The first version that is named after the licence's name.
+GNU_TELLING = r"\bgnu {name} general public license (?:(?!version )\S+ ){{0,12}}version {version}\b"
+# What must stand in the same place as a licence's notice, as a pattern over lower-case words with single spaces.
+TELLING = {
+    "AGPL-3.0": GNU_TELLING.format(name="affero", version="3"),
+    "BSD-2-Clause": r"\bwith the distribution this software is provided by\b",  # no third clause between
+    "BSD-3-Clause": r"\bendorse or promote products\b",
+    "GPL-2.0": GNU_TELLING.replace("{name} ", "").format(version="2"),
+    "GPL-3.0": GNU_TELLING.replace("{name} ", "").format(version="3"),
+    "LGPL-2.1": GNU_TELLING.format(name="lesser", version="2 1"),
+    "LGPL-3.0": GNU_TELLING.format(name="lesser", version="3"),
+    "MIT": r"\bdeal in the software\b|\bmit license\b",
+    "MPL-2.0": r"\bmozilla public license (?:v|version) 2 0\b",
+}
+
 
 def _plain(text: Column) -> Column:
     """A text's words, lower-case letters and digits, with one space between them."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _words(text: str) -> Column:
     """The hashes of a text's words."""
-    return F.transform(F.split(_plain(F.col(text)), " "), lambda word: F.xxhash64(word))
+    return _hashed(F.split(_plain(F.col(text)), " "))
 
 
 def _minima(df: DataFrame, stride: int) -> DataFrame:
@@ -144,37 +164,44 @@ def find_notices(
     doc_id: str = "doc_id",
     text: str = "text",
     least_share: float = 0.8,
+    telling: dict[str, str] = TELLING,
 ) -> DataFrame:
     """(doc_id, license, share): licences whose notices stand in a document, with the best notice's share of shingles found.
 
     Case and punctuation don't count. A notice counts from ``least_share`` of
-    its shingles on, all around one place. Documents without a notice, NULL
+    its shingles on, all around one place, if the licence's pattern in
+    ``telling``, where it has one, is found there too. Documents without a notice, NULL
     texts among them, have no row; rows with equal ids count as one document.
     Notices of under five words count only as a whole. There may be at most
     ``MOST_NOTICES`` notices, as they go to every task.
     """
-    rows = [(n, name, notice) for n, (name, notice) in enumerate((k, t) for k, texts in notices.items() for t in texts)]
+    rows = [(n, name, notice, telling.get(name, "")) for n, (name, notice) in enumerate((k, t) for k, texts in notices.items() for t in texts)]
     if len(rows) > MOST_NOTICES:
         raise ValueError(f"{len(rows)} notices; at most {MOST_NOTICES} can be looked for at once")
     spark = docs.sparkSession
-    known = spark.createDataFrame(rows, "id int, license string, text string").withColumn("words", _words("text"))
+    known = spark.createDataFrame(rows, "id int, license string, text string, telling string").withColumn("words", _words("text"))
     known = known.where(F.size("words") >= SHINGLE).withColumn("shingles", _shingles(F.col("words")))
     looked_for = _minima(known.select("id", "words"), 1).select(F.col("id").alias("notice"), "minimum").distinct()
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
 
     met = _minima(texts.select("id", _words("text").alias("words")), WINDOW).join(F.broadcast(looked_for), "minimum")
-    places = met.join(F.broadcast(known.select(F.col("id").alias("notice"), "license", "shingles")), "notice")
-    places = places.groupBy(F.col("id").alias("met_id")).agg(F.collect_set(F.struct("license", "at", "shingles")).alias("places"))
+    places = met.join(F.broadcast(known.select(F.col("id").alias("notice"), "license", "shingles", "telling")), "notice")
+    places = places.groupBy(F.col("id").alias("met_id")).agg(F.collect_set(F.struct("license", "at", "shingles", "telling")).alias("places"))
 
-    def share(place: Column) -> Column:
+    def around(words: str, place: Column) -> Column:
         size = F.size(place.shingles) + SHINGLE
-        around = F.slice("words", F.greatest(place.at - size, F.lit(1)), 3 * size)
-        return F.size(F.array_intersect(place.shingles, _shingles(around))) / F.size(place.shingles)
-
-    checked = texts.join(places, F.col("id").eqNullSafe(F.col("met_id"))).withColumn("words", _words("text"))
-    found = checked.select("id", F.inline(F.transform("places", lambda p: F.struct(p.license.alias("license"), share(p).alias("share")))))
-    found = found.where(F.col("share") >= least_share)
-    short = [(name, notice) for _, name, notice in rows if 0 < len(re.findall(r"[^\W_]+", notice)) < SHINGLE]
+        return F.slice(words, F.greatest(place.at - size, F.lit(1)), 3 * size)
+
+    def compared(place: Column) -> Column:
+        share = F.size(F.array_intersect(place.shingles, _shingles(around("words", place)))) / F.size(place.shingles)
+        near = F.array_join(around("plain", place), " ")
+        return F.struct(place.license.alias("license"), share.alias("share"), place.telling.alias("telling"), near.alias("near"))
+
+    checked = texts.join(places, F.col("id").eqNullSafe(F.col("met_id"))).withColumn("plain", F.split(_plain(F.col("text")), " "))
+    checked = checked.withColumn("words", _hashed(F.col("plain")))
+    found = checked.select("id", F.inline(F.transform("places", compared)))
+    found = found.where((F.col("share") >= least_share) & F.regexp_like("near", F.col("telling"))).select("id", "license", "share")
+    short = [(name, notice) for _, name, notice, _ in rows if 0 < len(re.findall(r"[^\W_]+", notice)) < SHINGLE]
     if short:
         found = found.union(_whole_runs(texts, short))
     return found.groupBy(F.col("id").alias(doc_id), "license").agg(F.max("share").alias("share"))

@@ -255,6 +255,18 @@ def test_licence_notices(spark, none):
     assert license_scan.find_notices(none).count() == 0
 
 
+def test_licences_of_nearly_the_same_wording(spark):
+    notices = license_scan.NOTICES
+    names = ["AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"]
+    texts = [(name, notice) for name in names for notice in notices[name]]
+    opening, second, third = (notices[name][0] for name in ("LicenseRef-BSD", "BSD-2-Clause", "BSD-3-Clause"))
+    texts += [("BSD-2-Clause", f"{opening}: {second} the copyright holders")]
+    texts += [("BSD-3-Clause", f"{opening}: {second.replace('THIS SOFTWARE', f'Neither name may be {third}. THIS SOFTWARE')} the copyright holders")]
+    docs = spark.createDataFrame([(i, f"Some words before. {text}") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.find_notices(docs).collect() if r.license != "LicenseRef-BSD"}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
+
+
 def test_licence_notices_of_few_words(spark):
     texts = ["Some text. All rights\nreserved.", "(c) ALL RIGHTS RESERVED", "all rights reservedly", "Overall rights reserved", "CC0 1.0 Universal"]
     found = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
