@@ -5,8 +5,8 @@ a few word shingles. Notices are cut the same way, at every offset, so that a
 window inside a copy of a notice meets an equal one. Windows that share a
 minimum with a notice name it as a candidate; the share of the notice's
 shingles that stand around the window then decides, together with the words
-that tell a licence from others of nearly the same wording. Notices too short for a
-shingle are looked for as whole runs of words.
+that tell a licence from others of nearly the same wording. Notices of few
+words are also looked for as whole runs, as windows can miss them.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5  # words
 WINDOW = 4  # shingles in a window; windows overlap by SHINGLE - 1 words
-# One hash in a band, 16 bands. A notice of one shingle shares a quarter of a window that holds it, and so is
-# found with a probability of 1 - 0.75 ** 16 = 99 %; longer notices share more, in more windows.
+# One hash in a band, 16 bands. A notice of WINDOW shingles or more shares half of a window or more, with a
+# notice's window or the text's, and is so missed less than once in a million times.
 BANDS = 16
+# Shorter notices share less: one of a single shingle would be missed once in a hundred times.
+FEW_WORDS = SHINGLE + WINDOW - 2
 MOST_NOTICES = 5_000
 
 GNU_NOTICE = (
@@ -201,7 +203,7 @@ def find_notices(
     checked = checked.withColumn("words", _hashed(F.col("plain")))
     found = checked.select("id", F.inline(F.transform("places", compared)))
     found = found.where((F.col("share") >= least_share) & F.regexp_like("near", F.col("telling"))).select("id", "license", "share")
-    short = [(name, notice) for _, name, notice, _ in rows if 0 < len(re.findall(r"[^\W_]+", notice)) < SHINGLE]
+    short = [(name, notice) for _, name, notice, _ in rows if 0 < len(re.findall(r"[^\W_]+", notice)) <= FEW_WORDS]
     if short:
         found = found.union(_whole_runs(texts, short))
     return found.groupBy(F.col("id").alias(doc_id), "license").agg(F.max("share").alias("share"))

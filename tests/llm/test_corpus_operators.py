@@ -267,6 +267,16 @@ def test_licences_of_nearly_the_same_wording(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(texts)}
 
 
+def test_short_licence_notices_are_never_missed(spark):
+    draw = random.Random(4)
+    words = lambda n: " ".join(f"w{draw.randrange(10**9)}" for _ in range(n))
+    notices = {f"licence {i}": [words(5)] for i in range(100)}
+    texts = [f"{words(draw.randint(4, 9))} {notice}. {words(9)}" for [notice] in notices.values() for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.find_notices(docs, notices)
+    assert {tuple(r) for r in found.collect()} == {(i, f"licence {i // 30}", 1.0) for i in range(3000)}
+
+
 def test_licence_notices_of_few_words(spark):
     texts = ["Some text. All rights\nreserved.", "(c) ALL RIGHTS RESERVED", "all rights reservedly", "Overall rights reserved", "CC0 1.0 Universal"]
     found = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
