@@ -233,14 +233,32 @@ def test_main_text_of_pages(spark):
     assert [found[3 + i].text for i in range(5)] == [f"Story number {i} tells of {i * 7} things" for i in range(5)]
 
 
-def test_shared_runs_equal_brute_force():
+def test_shared_runs_equal_brute_force(spark):
     draw = random.Random(6)
-    streams = [draw.choices("ab", k=draw.randint(0, 30)) for _ in range(12)]
+    streams = [draw.choices("ab", k=draw.randint(0, 30)) + [f"{i}x{n}" for n in range(40)] for i in range(12)]
     streams.append(list(streams[0]))
     grams = lambda s: [tuple(s[i : i + 8]) for i in range(len(s) - 7)]
-    for stream, covered in zip(streams, html_text.shared_runs(streams)):
-        common = [i for i, g in enumerate(grams(stream)) if len({tuple(s) for s in streams if g in grams(s)}) >= 3]
-        assert covered.tolist() == [any(i <= j < i + 8 for i in common) for j in range(len(stream))]
+    rows = [("h", i, None, [" ".join(s)], [False]) for i, s in enumerate(streams)]
+    read = spark.createDataFrame(rows, "host string, number long, text string, blocks array<string>, asides array<boolean>")
+    found = {r.number: sorted(r.common) for r in html_text._common_runs(read).collect()}
+    for i, stream in enumerate(streams):
+        common = [n for n, g in enumerate(grams(stream)) if len({tuple(s) for s in streams if g in grams(s)}) >= 3]
+        assert found.get(i, []) == common
+    assert found
+
+
+def test_pages_are_compared_over_the_whole_host(spark):
+    draw = random.Random(8)
+    words = lambda n: " ".join(f"w{draw.randrange(10**9)}" for _ in range(n))
+    notice, body = words(20), words(100)
+    stories = [words(60) for _ in range(3)]
+    pages = [f"<p>{notice}</p><p>{story}</p>" for story in stories] + [f"<p>{body} {i}</p>" for i in range(3)]
+    # Long pages between the carriers of the notice, more than one task or batch would hold together.
+    long = [f"<p>{words(10)}</p><script>{'x' * 9_000_000}</script>" for _ in range(4)]
+    rows = [(i, "http://a.example/", p) for i, p in enumerate([pages[0], *long[:2], pages[1], *long[2:], *pages[2:]])]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4, "page_id"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert [texts[i] for i in (0, 3, 6, 7, 8, 9)] == [*stories, *[f"{body} {i}" for i in range(3)]]
 
 
 def test_licence_notices(spark, none):
