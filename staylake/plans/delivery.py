@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylake.sources.storage import warehouse_root
+from staylake.sources.storage import computed_once, warehouse_root
 
 # Reports and what their lines are sorted by; "-" marks descending order.
 SORTED_REPORTS = {
@@ -24,32 +24,26 @@ def _order(key: str) -> Column:
     return F.col(key[1:]).desc_nulls_last() if key.startswith("-") else F.col(key).asc_nulls_last()
 
 
-def numbered(df: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """``df`` with ``line_number``, 1 to its row count in the order of ``keys``; NULL comes last.
+def write_report(df: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    """Writes a report, sorted by ``keys``, as CSV to ``folder``; returns its rows with ``line_number``.
+
+    NULL comes last. A long report is cut into several files, each with a
+    header; their names are in the order of the lines. Texts keep every
+    character; NULL is an empty cell and an empty text is ``""``.
 
-    The rows are sorted over many tasks and stored in ``folder`` with their
-    task and place. Only the tasks' row counts are then added up in one place.
+    The rows are sorted once, over many tasks. Line numbers follow from the
+    tasks' row counts, and only these are added up in one place.
     """
     place = F.monotonically_increasing_id()
-    df.orderBy(*map(_order, keys)).withColumn("_place", place).write.parquet(folder)
-    stored = df.sparkSession.read.parquet(folder).withColumn("_task", F.shiftright("_place", 33))
-    counts = stored.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
+    lines = computed_once(df.orderBy(*map(_order, keys)).withColumn("_place", place))
+    text = lines.drop("_place").write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    text.csv(folder)
+    task = F.shiftright("_place", 33)
+    counts = lines.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = F.sum("_rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("_task", F.coalesce(earlier, F.lit(0)).alias("_start"))
     line = F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return stored.join(F.broadcast(starts), "_task").select(*df.columns, line.alias("line_number"))
-
-
-def write_report(df: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Writes a sorted report as CSV under ``folder``; returns its rows with ``line_number``.
-
-    A long report is cut into several files, each with a header; their names
-    are in the order of the lines.
-    """
-    lines = numbered(df, keys, f"{folder}/lines")
-    text = lines.orderBy("line_number").drop("line_number").write
-    text.option("header", True).option("escape", '"').csv(f"{folder}/report")
-    return lines
+    return lines.withColumn("_task", task).join(F.broadcast(starts), "_task").select(*df.columns, line.alias("line_number"))
 
 
 def sort_key(keys: Sequence[str]) -> Column:

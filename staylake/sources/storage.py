@@ -31,10 +31,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="staylake-checkpoint-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared checkpoint folder; its partitions and their rows keep their order."""
+    folder = checkpoint_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The warehouse root folder for this session."""
     root = spark.conf.get(WAREHOUSE_CONF, None)

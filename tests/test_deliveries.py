@@ -61,16 +61,16 @@ def test_views_follow_their_tables(spark, sf001):
 
 
 def test_report_lines_stand_in_order(spark, scratch_dir):
-    rows = [("b", 1), (None, 5), ("B", 2), ("a b", 3), ("a", 9), ("a", None), ("ä", 4), ("a", 10)] * 3
+    rows = [("b", 1), (None, 5), ("B", 2), ("a b", 3), ("a", 9), ("a", None), ("ä", 4), ("a", 10), (" a ", 1), ("a\t", 2), ("x\ny", 0), ("", 7)] * 3
     df = spark.createDataFrame(rows, "name string, n int").repartition(5)
-    lines = delivery.write_report(df, ("name", "-n"), scratch_dir).collect()
+    lines = delivery.write_report(df, ("name", "-n"), f"{scratch_dir}/report").collect()
     found = [(r.name, r.n) for r in sorted(lines, key=lambda r: r.line_number)]
     order = lambda r: (r[0] is None, (r[0] or "").encode(), r[1] is None, -(r[1] or 0))
     assert found == sorted(rows, key=order)
     assert sorted(r.line_number for r in lines) == list(range(1, len(rows) + 1))
     written = []
     for path in sorted(glob.glob(f"{scratch_dir}/report/*.csv")):
-        with open(path) as file:
+        with open(path, newline="") as file:
             header, *body = csv.reader(file)
             assert header == ["name", "n"]
             written += body
