@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import bpe, decontamination, html_text, language_id, license_scan, quality_rules, simhash, substring_dedup, warc
+from staylake.llm import bpe, decontamination, exact_dedup, html_text, language_id, license_scan, quality_rules, simhash, substring_dedup, warc
 from staylake.llm.rows import stored
 from staylake.sources.storage import checkpoint_dir
 from staylake.sources.tables import read_table
@@ -60,6 +60,14 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash.near_duplicates(marked, max_bits=2).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents have equal texts, up to white space, and which one of each group stays."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " ")
+    marked = exact_dedup.mark_copies(docs.withColumn("text_sha256", hex_digest(spaced)))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that each document loses because a passage of 20 words or more occurs earlier in the corpus."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
