@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, delivery, geography, history, hosts, insights, price_effects, publications, quality, silver
+from staylake.plans import analyses, delivery, geography, history, hosts, insights, price_effects, publications, quality, silver, summaries
 from staylake.plans.models import DEFAULT_AS_OF, Models
 from staylake.sources.catalog import publish_table
 from staylake.sources.storage import materialize_table, publish_view
@@ -261,6 +261,18 @@ def approx_distinct_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.approx_distinct_hosts(Models(spark, source_dir).fact_corrected)
 
 
+def shared_hosts_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate hosts that two neighbourhoods share, per month and over all months, from stored summaries."""
+    return summaries.shared_hosts(Models(spark, source_dir).host_summaries)
+
+
+def price_quantiles_any_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate price quantiles per neighbourhood for every span of months, from stored summaries."""
+    m = Models(spark, source_dir)
+    months = [r[0] for r in m.fact_corrected.select("month_year").distinct().collect()]
+    return summaries.price_quantiles(m.price_summaries, summaries.all_spans(months))
+
+
 def neighbourhood_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months missing inside each neighbourhood's span."""
     return insights.neighbourhood_month_gaps(Models(spark, source_dir).fact_corrected)

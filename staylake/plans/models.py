@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.plans import geography, marts, silver, star
+from staylake.plans import geography, marts, silver, star, summaries
 from staylake.sources.storage import files_version, keep_table
 from staylake.sources.tables import LGA_CODES, LGA_SUBURBS, LISTINGS, RawTables, table_path
 
@@ -110,6 +110,15 @@ class Models:
         areas = geography.area_lga_bridge(self.silver_listings, self.silver_lga_suburbs, self.silver_lga_codes)
         return keep_table(areas, "gold", "area_lga_bridge", self._version(LISTINGS, LGA_SUBURBS, LGA_CODES))
 
+    # monthly summaries
+    @cached_property
+    def host_summaries(self) -> DataFrame:
+        return self._kept(summaries.host_summaries(self.fact_corrected), "host_summaries", BY_MONTH)
+
+    @cached_property
+    def price_summaries(self) -> DataFrame:
+        return self._kept(summaries.price_summaries(self.fact_corrected), "price_summaries", BY_MONTH)
+
     # marts
     @cached_property
     def mart_listing_neighbourhood(self) -> DataFrame:

@@ -903,6 +903,25 @@ FROM g
 """
 )
 
+# Exact counts; the query's are exact too up to 16,384 hosts.
+QUERIES["shared_hosts_by_neighbourhood"] = _with(
+    """
+, h AS (
+  SELECT DISTINCT upper(trim(listing_neighbourhood)) AS name, month_year, host_id
+  FROM fact_c WHERE host_id IS NOT NULL AND listing_neighbourhood IS NOT NULL),
+spans AS (SELECT * FROM h UNION ALL SELECT DISTINCT name, NULL::DATE, host_id FROM h),
+sizes AS (SELECT name, month_year, count(*) AS n FROM spans GROUP BY ALL),
+common AS (
+  SELECT a.month_year, a.name AS a, b.name AS b, count(*) AS n
+  FROM spans a JOIN spans b ON a.month_year IS NOT DISTINCT FROM b.month_year AND a.host_id = b.host_id AND a.name < b.name
+  GROUP BY ALL)
+SELECT a.month_year, a.name AS neighbourhood_a, b.name AS neighbourhood_b, coalesce(c.n, 0) AS shared_hosts,
+  a.n + b.n - coalesce(c.n, 0) AS either_hosts
+FROM sizes a JOIN sizes b ON a.month_year IS NOT DISTINCT FROM b.month_year AND a.name < b.name
+LEFT JOIN common c ON c.a = a.name AND c.b = b.name AND c.month_year IS NOT DISTINCT FROM a.month_year
+"""
+)
+
 
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
