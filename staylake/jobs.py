@@ -16,7 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, delivery, geography, history, hosts, insights, price_effects, publications, quality, silver, summaries
+from staylake.plans import analyses, confidence, delivery, geography, history, hosts, insights, level_shifts, price_effects
+from staylake.plans import publications, quality, silver, summaries
 from staylake.plans.models import DEFAULT_AS_OF, Models
 from staylake.sources.catalog import publish_table
 from staylake.sources.storage import materialize_table, publish_view
@@ -171,6 +172,11 @@ def revenue_age_correlation(
     return analyses.revenue_age_correlation(revenue_vs_median_age(spark, source_dir, as_of))
 
 
+def age_correlation_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The correlation between neighbourhood median age and revenue, with its 95 % confidence range."""
+    return confidence.age_correlation_confidence(revenue_vs_median_age(spark, source_dir))
+
+
 def best_listing_type(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -273,6 +279,11 @@ def price_quantiles_any_months(spark: SparkSession, source_dir: str) -> DataFram
     return summaries.price_quantiles(m.price_summaries, summaries.all_spans(months))
 
 
+def revenue_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a neighbourhood's revenue per active listing moved to a new level."""
+    return level_shifts.revenue_level_shifts(Models(spark, source_dir).fact_corrected)
+
+
 def neighbourhood_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months missing inside each neighbourhood's span."""
     return insights.neighbourhood_month_gaps(Models(spark, source_dir).fact_corrected)

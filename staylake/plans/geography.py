@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.text import area_key
+from staylake.operators.similar_names import similar_names
 
 
 def lga_names_by_code(silver_codes: DataFrame) -> DataFrame:
@@ -23,16 +24,8 @@ def lga_names_by_code(silver_codes: DataFrame) -> DataFrame:
     return silver_codes.groupBy("lga_code").agg(F.min("lga_name").alias("lga_name"))
 
 
-def area_lga_bridge(
-    silver_listings: DataFrame, silver_suburbs: DataFrame, silver_codes: DataFrame
-) -> DataFrame:
-    """One row per distinct listing or host neighbourhood name with its LGA."""
-    names = (
-        silver_listings.select(F.col("listing_neighbourhood").alias("name"))
-        .unionByName(silver_listings.select(F.col("host_neighbourhood").alias("name")))
-        .where(F.col("name").isNotNull())
-        .distinct()
-    )
+def with_lga(names: DataFrame, silver_suburbs: DataFrame, silver_codes: DataFrame) -> DataFrame:
+    """(name, lga_code, matched_by) for each row of ``names``: its suburb's LGA, or else the LGA of that name."""
     code_keys = silver_codes.select(
         area_key("lga_name").alias("lga_key"), "lga_code"
     )
@@ -57,7 +50,32 @@ def area_lga_bridge(
         F.when(F.col("suburb_code").isNotNull(), F.lit("suburb"))
         .when(F.col("name_code").isNotNull(), F.lit("lga_name"))
     )
-    bridged = matched.select("name", code.alias("lga_code"), how.alias("matched_by"))
-    return bridged.join(
+    return matched.select("name", code.alias("lga_code"), how.alias("matched_by"))
+
+
+def area_lga_bridge(
+    silver_listings: DataFrame, silver_suburbs: DataFrame, silver_codes: DataFrame
+) -> DataFrame:
+    """One row per distinct listing or host neighbourhood name with its LGA."""
+    names = (
+        silver_listings.select(F.col("listing_neighbourhood").alias("name"))
+        .unionByName(silver_listings.select(F.col("host_neighbourhood").alias("name")))
+        .where(F.col("name").isNotNull())
+        .distinct()
+    )
+    return with_lga(names, silver_suburbs, silver_codes).join(
         F.broadcast(lga_names_by_code(silver_codes)), "lga_code", "left"
     ).select("name", "lga_code", "lga_name", "matched_by")
+
+
+def match_misspelt_areas(
+    misspelt: DataFrame, silver_suburbs: DataFrame, silver_codes: DataFrame, max_edits: int = 2
+) -> DataFrame:
+    """Known suburb and LGA names near each misspelt name, with their LGA; nearer ones have fewer ``edits``.
+
+    ``misspelt`` has a column ``name``, written as :func:`area_key` writes names.
+    """
+    known = silver_suburbs.select(area_key("suburb_name").alias("name")).union(silver_codes.select(area_key("lga_name"))).distinct()
+    codes = with_lga(known, silver_suburbs, silver_codes).select(F.col("name").alias("known_name"), "lga_code")
+    pairs = similar_names(misspelt, codes, max_edits).withColumnRenamed("name", "misspelt_name")
+    return pairs.join(F.broadcast(codes), "known_name").select("misspelt_name", "known_name", "edits", "lga_code")

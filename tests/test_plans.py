@@ -23,7 +23,7 @@ WRITERS = {
 SMALL_FINAL_STEP = {
     "revenue_age_correlation", "listing_lifecycle", "column_rule_violations",
     "key_integrity_check", "top_hosts_by_revenue", "preview_raw_listings",
-    "sorted_reports",
+    "sorted_reports", "age_correlation_confidence",
 }
 NAMES = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
