@@ -118,6 +118,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def equal_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, digest, refers_to) for pages whose text of 1000 bytes or more a page with a larger id has too; refers_to is the largest."""
+    payload = F.encode("html", "UTF-8")
+    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size")).where(F.col("size") >= warc.LEAST_REVISITED)
+    digests = digests.distinct()
+    stores = stored(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    return digests.join(stores, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to")
+
+
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes every page to web archives in the shared checkpoint folder, and describes the records read back.
 
@@ -126,9 +135,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size")).where(F.col("size") >= warc.LEAST_REVISITED)
-    stores = stored(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = digests.join(stores, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    revisits = equal_pages(pages)
     same = F.col("pages.page_id").eqNullSafe(F.col("revisits.page_id")) & (F.sha1(payload) == F.col("digest"))
     urn = lambda column: F.concat(F.lit("urn:page:"), F.col(column))
     records = pages.alias("pages").join(revisits.alias("revisits"), same, "left").select(

@@ -138,6 +138,9 @@ def drop_near_duplicates(
     groups = group_fingerprints(
         stored(add_fingerprints(plain.select(own_id, own_text), own_text, shingle_words, keep_text=False)), own_id, max_bits
     )
-    firsts = groups.where("fingerprint = first_fingerprint").drop("first_fingerprint")
-    kept = marked.join(firsts, "fingerprint").where(F.col(own_id).eqNullSafe(F.col("component_id")))
-    return kept.dropDuplicates(["fingerprint"]).select(*plain.columns).toDF(*names)
+    # Rows meet on fingerprint and id: a group of very many copies is spread over all tasks.
+    own = lambda column: {"no_id": F.col(column).isNull(), "id": F.coalesce(F.col(column).cast("string"), F.lit(""))}
+    firsts = groups.where("fingerprint = first_fingerprint").withColumns(own("component_id"))
+    meet = ["fingerprint", "no_id", "id"]
+    kept = marked.withColumns(own(own_id)).join(firsts.select(*meet), meet)
+    return kept.dropDuplicates(meet).select(*plain.columns).toDF(*names)
