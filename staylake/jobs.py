@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, confidence, delivery, geography, history, hosts, insights, level_shifts, price_effects
+from staylake.plans import analyses, confidence, delivery, dependencies, geography, history, hosts, insights, level_shifts, price_effects
 from staylake.plans import publications, quality, silver, summaries
 from staylake.plans.models import DEFAULT_AS_OF, Models
 from staylake.sources.catalog import publish_table
@@ -446,6 +446,11 @@ def column_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.column_rule_violations(Models(spark, source_dir).raw.listings)
 
 
+def listing_column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw listing columns that one or two other columns determine."""
+    return dependencies.column_dependencies(dependencies.typed_listings(Models(spark, source_dir).raw.listings))
+
+
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, repeats, kept rows, listings and late rows per monthly file."""
     return quality.load_reconciliation(Models(spark, source_dir).raw.listings)

@@ -19,11 +19,12 @@ WRITERS = {
 }
 # Reports whose only single-partition step runs on a handful of rows: a global
 # aggregate of one row, a numbering of the ten rows left after a top-k, or the
-# running total of one row count per sort task.
+# running total of one row count per sort task or column set.
 SMALL_FINAL_STEP = {
     "revenue_age_correlation", "listing_lifecycle", "column_rule_violations",
     "key_integrity_check", "top_hosts_by_revenue", "preview_raw_listings",
     "sorted_reports", "age_correlation_confidence",
+    "listing_column_dependencies",
 }
 NAMES = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
