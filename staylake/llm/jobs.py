@@ -115,7 +115,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = sample.select("poor", *[F.expr(sql).alias(m) for m, sql in quality_rules.MEASURES.items()]).collect()
     rules = quality_rules.learn_rules(sorted((r.asDict() for r in rows), key=lambda r: tuple(r.values())))
     judged = counted.withColumn("rule", F.when(~F.col("base_failed"), quality_rules.verdict(rules)))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def equal_pages(pages: DataFrame) -> DataFrame:
