@@ -106,7 +106,7 @@ def test_stream_csv_rejects_reordered_header(spark, scratch_dir):
             .trigger(availableNow=True)
             .start()
         )
-        streams._run(query)
+        streams.run_to_end(query)
         return [tuple(r) for r in spark.table(name).collect()]
 
     assert run(["a", "b"], [["1", "2"]], "in_order") == [("1", "2")]
