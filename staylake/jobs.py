@@ -16,8 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, confidence, delivery, dependencies, geography, history, hosts, insights, level_shifts, price_effects
-from staylake.plans import publications, quality, silver, summaries
+from staylake.plans import analyses, confidence, delivery, dependencies, differences, forecast, geography, history, hosts, insights
+from staylake.plans import level_shifts, price_effects, publications, quality, silver, summaries
 from staylake.plans.models import DEFAULT_AS_OF, Models
 from staylake.sources.catalog import publish_table
 from staylake.sources.storage import materialize_table, publish_view
@@ -142,6 +142,12 @@ def mart_host_neighbourhood_corrected(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def mart_difference_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why listing and stay totals of the two neighbourhood marts differ, split by cause."""
+    m = Models(spark, source_dir)
+    return differences.mart_difference_causes(m.silver_listings, m.host_rows, m.fact_corrected)
+
+
 # --- analyses ---------------------------------------------------------------
 
 
@@ -284,6 +290,20 @@ def revenue_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     return level_shifts.revenue_level_shifts(Models(spark, source_dir).fact_corrected)
 
 
+def listing_stays_forecast(
+    spark: SparkSession, source_dir: str, first: dt.date = dt.date(2020, 11, 1), last: dt.date = dt.date(2021, 5, 1)
+) -> DataFrame:
+    """Each listing's expected nights for the months from ``first`` to ``last``, the last one after the data.
+
+    Writes the forecasts and, per past month, their error beside that of repeating the latest stays.
+    """
+    months = [dt.date(n // 12, n % 12 + 1, 1) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
+    forecasts = forecast.stays_forecasts(Models(spark, source_dir).fact_corrected, months)
+    stored = materialize_table(forecasts, "forecasts", "listing_stays", partition_by=["month_year"])
+    materialize_table(forecast.forecast_errors(stored), "forecasts", "listing_stays_errors")
+    return stored.select(*forecast.COLUMNS)
+
+
 def neighbourhood_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months missing inside each neighbourhood's span."""
     return insights.neighbourhood_month_gaps(Models(spark, source_dir).fact_corrected)

@@ -922,6 +922,35 @@ LEFT JOIN common c ON c.a = a.name AND c.b = b.name AND c.month_year IS NOT DIST
 """
 )
 
+# The marts' totals, each cause counted over the literal rows.
+QUERIES["mart_difference_causes"] = _with(
+    """
+, steps AS (
+  SELECT 'written' AS step, listing_neighbourhood, month_year, has_availability, number_of_stays FROM fact JOIN dim_host USING (host_id)
+  UNION ALL
+  SELECT 'once', listing_neighbourhood, month_year, has_availability, number_of_stays FROM fact WHERE host_id IS NOT NULL
+  UNION ALL
+  SELECT 'distinct', listing_neighbourhood, date_trunc('month', scraped_date)::DATE, has_availability, 30 - availability_30
+  FROM (SELECT DISTINCT * FROM silver) WHERE host_id IS NOT NULL
+  UNION ALL
+  SELECT 'latest', listing_neighbourhood, month_year, has_availability, number_of_stays
+  FROM fact_c JOIN dim_host_m USING (host_id, month_year)),
+figures AS (
+  SELECT step, listing_neighbourhood, month_year, 'total_listings' AS measure, count(*) AS v FROM steps GROUP BY ALL
+  UNION ALL
+  SELECT step, listing_neighbourhood, month_year, 'total_stays', coalesce(sum(number_of_stays) FILTER (WHERE has_availability), 0)
+  FROM steps GROUP BY ALL),
+side AS (
+  SELECT listing_neighbourhood, month_year, measure,
+    coalesce(max(v) FILTER (WHERE step = 'written'), 0) AS w, coalesce(max(v) FILTER (WHERE step = 'once'), 0) AS o,
+    coalesce(max(v) FILTER (WHERE step = 'distinct'), 0) AS d, coalesce(max(v) FILTER (WHERE step = 'latest'), 0) AS l
+  FROM figures GROUP BY ALL HAVING count(*) FILTER (WHERE step = 'written') > 0)
+SELECT listing_neighbourhood, month_year, measure, w::BIGINT AS as_written, (w - o)::BIGINT AS host_variants,
+  (o - d)::BIGINT AS repeated_rows, (d - l)::BIGINT AS other_scrapes, l::BIGINT AS corrected
+FROM side
+"""
+)
+
 
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)

@@ -88,9 +88,9 @@ def files_version(spark: SparkSession, paths: list[str]) -> str:
     return total.select(F.sha2(F.concat_ws(" ", "n", "marks"), 256)).first()[0][:16]
 
 
-def _is_written(spark: SparkSession, path: str) -> bool:
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def keep_table(df: DataFrame, layer: str, name: str, version: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -101,7 +101,7 @@ def keep_table(df: DataFrame, layer: str, name: str, version: str, partition_by:
     """
     spark = df.sparkSession
     path = f"{warehouse_root(spark)}/versions/{version}/{layer}/{name}"
-    if not _is_written(spark, path):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
