@@ -10,6 +10,8 @@ all at once or not at all, and a delivery that stopped halfway leaves nothing to
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +40,9 @@ def _published(spark: SparkSession, folder: str, log: list[Row], table: str) ->
     newest = {m.month: entry.attempt for entry in log if not entry.failed_check for m in entry.months}
     if not newest:
         raise ValueError("no file has been accepted yet")
-    paths = [f"{folder}/{table}/attempt={attempt}/month_year={month}" for month, attempt in newest.items()]
-    return spark.read.option("basePath", f"{folder}/{table}").parquet(*paths).drop("attempt")
+    rows = spark.read.option("basePath", f"{folder}/{table}").parquet(*{f"{folder}/{table}/attempt={a}" for a in newest.values()})
+    current = [(F.col("attempt") == attempt) & (F.col("month_year") == F.lit(month)) for month, attempt in newest.items()]
+    return rows.where(reduce(or_, current)).drop("attempt")
 
 
 def published_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +74,7 @@ def deliver(raw: DataFrame, source_file: str, folder: str) -> None:
     if any(entry.source_file == source_file for entry in log):
         return
     accepted = [entry for entry in log if not entry.failed_check]
-    attempt = uuid.uuid4().hex
+    attempt = f"a{uuid.uuid4().hex}"  # never a number, as partition values are typed by their looks
     cleaned = f"{folder}/silver/attempt={attempt}"
     silver_listings_frame(raw).write.parquet(cleaned)
     arrived = spark.read.parquet(cleaned)
@@ -93,10 +96,7 @@ def deliver(raw: DataFrame, source_file: str, folder: str) -> None:
         fact_path = f"{folder}/fact/attempt={attempt}"
         star.fact_listings_corrected(star.latest_scrape_per_listing_month(silver)).write.partitionBy("month_year").parquet(fact_path)
         fact = spark.read.parquet(fact_path)
-        months = marts.neighbourhood_months(fact, star.dim_host_monthly(silver))
-        # Every month has a folder, also one whose rows all lack a host.
-        for month in found.months:
-            months.where(F.col("month_year") == F.lit(month)).drop("month_year").write.parquet(f"{folder}/mart/attempt={attempt}/month_year={month}")
+        marts.neighbourhood_months(fact, star.dim_host_monthly(silver)).write.parquet(f"{folder}/mart/attempt={attempt}")
         touched = [(r.month_year, r["count"]) for r in fact.groupBy("month_year").count().collect()]
         rows.update(touched)
     entry = (len(log), source_file, attempt, found.listings, found.priced_share, failed, touched, sum(rows.values()))
