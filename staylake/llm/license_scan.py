@@ -37,6 +37,8 @@ NOTICES = {
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
+        "under the Apache License 2.0",
+        "under the Apache 2.0 License",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
     "BSD-2-Clause": [
@@ -46,6 +48,12 @@ NOTICES = {
     "BSD-3-Clause": [
         "used to endorse or promote products derived from this software without specific prior written permission",
     ],
+    "BSL-1.0": [
+        "under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and"
+        ' accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute,'
+        " and transmit the Software",
+    ],
     "CC0-1.0": [
         "CC0 1.0 Universal",
         "waived all copyright and related or neighboring rights to",
@@ -63,10 +71,27 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
     "CC-BY-SA-4.0": [
         "Licensed under CC BY-SA 4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
+    "EPL-2.0": [
+        "Eclipse Public License 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0"
+        " which is available at",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2",
         GNU_NOTICE.format(work="program", name="General Public License", version="2"),
@@ -91,13 +116,16 @@ NOTICES = {
         "All rights reserved.",
     ],
     "MIT": [
-        "Released under the MIT License",
+        "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         ' documentation files (the "Software"), to deal in the Software without restriction',
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+    ],
 }
 
 # The first version that is named after the licence's name.
@@ -107,6 +135,7 @@ TELLING = {
     "AGPL-3.0": GNU_TELLING.format(name="affero", version="3"),
     "BSD-2-Clause": r"\bwith the distribution this software is provided by\b",  # no third clause between
     "BSD-3-Clause": r"\bendorse or promote products\b",
+    "EPL-2.0": r"\beclipse public license (?:v ?|version )?2 0\b",
     "GPL-2.0": GNU_TELLING.replace("{name} ", "").format(version="2"),
     "GPL-3.0": GNU_TELLING.replace("{name} ", "").format(version="3"),
     "LGPL-2.1": GNU_TELLING.format(name="lesser", version="2 1"),
@@ -151,13 +180,23 @@ def _shingles(words: Column) -> Column:
     return F.when(F.size(words) >= SHINGLE, F.array_distinct(hashes)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _declared(text: Column) -> Column:
+    """The licences that a text's SPDX-License-Identifier lines name, without exceptions and "or later"."""
+    tag, name = "SPDX-License-Identifier:", r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+    lines = F.regexp_extract_all(text, F.lit(rf"{tag}[ \t]*({name}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{name})*)"), F.lit(1))
+    licences = F.flatten(F.transform(lines, lambda line: F.split(F.regexp_replace(line, r"\s+WITH\s+[^\s()]+|[()]", ""), r"\s+(?:AND|OR)\s+")))
+    plain = F.transform(licences, lambda name: F.regexp_replace(name, r"(?:-only|-or-later|\+)?\.*$", ""))
+    return F.when(F.contains(text, F.lit(tag)), plain).otherwise(F.array().cast("array<string>"))
+
+
 def _whole_runs(texts: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
-    """(id, license, share) for notices (license, text) all of whose words stand in a text in a row."""
+    """(id, license, share) for notices (license, text) all of whose words stand in a text in a row, and for declared licences."""
     spaced = lambda text: F.concat(F.lit(" "), _plain(text), F.lit(" "))
     runs = F.array(*[F.struct(F.lit(name).alias("license"), spaced(F.lit(notice)).alias("words")) for name, notice in notices])
-    plain = texts.select("id", spaced(F.col("text")).alias("plain"))
-    found = plain.select("id", F.explode(F.filter(runs, lambda run: F.contains(F.col("plain"), run.words))).alias("run"))
-    return found.select("id", "run.license", F.lit(1.0).alias("share"))
+    plain = texts.select("id", spaced(F.col("text")).alias("plain"), _declared(F.col("text")).alias("declared"))
+    stated = F.transform(F.filter(runs, lambda run: F.contains(F.col("plain"), run.words)), lambda run: run.license)
+    named = F.concat(stated, "declared") if notices else F.col("declared")
+    return plain.select("id", F.explode(named).alias("license"), F.lit(1.0).alias("share"))
 
 
 def find_notices(
@@ -174,17 +213,25 @@ def find_notices(
     its shingles on, all around one place, if the licence's pattern in
     ``telling``, where it has one, is found there too. Documents without a notice, NULL
     texts among them, have no row; rows with equal ids count as one document.
-    Notices of under five words count only as a whole. There may be at most
-    ``MOST_NOTICES`` notices, as they go to every task.
+    Notices of under five words count only as a whole. Licences that a text names
+    in an SPDX-License-Identifier line count too. Notices go to every task; more
+    than ``MOST_NOTICES`` are looked for in groups, one after another.
     """
     rows = [(n, name, notice, telling.get(name, "")) for n, (name, notice) in enumerate((k, t) for k, texts in notices.items() for t in texts)]
-    if len(rows) > MOST_NOTICES:
-        raise ValueError(f"{len(rows)} notices; at most {MOST_NOTICES} can be looked for at once")
-    spark = docs.sparkSession
-    known = spark.createDataFrame(rows, "id int, license string, text string, telling string").withColumn("words", _words("text"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+    short = [(name, notice) for _, name, notice, _ in rows if 0 < len(re.findall(r"[^\W_]+", notice)) <= FEW_WORDS]
+    found = _whole_runs(texts, short)
+    for first in range(0, len(rows), MOST_NOTICES):
+        found = found.union(_similar_runs(texts, rows[first : first + MOST_NOTICES], least_share))
+    return found.groupBy(F.col("id").alias(doc_id), "license").agg(F.max("share").alias("share"))
+
+
+def _similar_runs(texts: DataFrame, notices: list[tuple[int, str, str, str]], least_share: float) -> DataFrame:
+    """(id, license, share) for notices (id, license, text, telling pattern) most of whose shingles stand around one place."""
+    spark = texts.sparkSession
+    known = spark.createDataFrame(notices, "id int, license string, text string, telling string").withColumn("words", _words("text"))
     known = known.where(F.size("words") >= SHINGLE).withColumn("shingles", _shingles(F.col("words")))
     looked_for = _minima(known.select("id", "words"), 1).select(F.col("id").alias("notice"), "minimum").distinct()
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
 
     met = _minima(texts.select("id", _words("text").alias("words")), WINDOW).join(F.broadcast(looked_for), "minimum")
     places = met.join(F.broadcast(known.select(F.col("id").alias("notice"), "license", "shingles", "telling")), "notice")
@@ -202,8 +249,4 @@ def find_notices(
     checked = texts.join(places, F.col("id").eqNullSafe(F.col("met_id"))).withColumn("plain", F.split(_plain(F.col("text")), " "))
     checked = checked.withColumn("words", _hashed(F.col("plain")))
     found = checked.select("id", F.inline(F.transform("places", compared)))
-    found = found.where((F.col("share") >= least_share) & F.regexp_like("near", F.col("telling"))).select("id", "license", "share")
-    short = [(name, notice) for _, name, notice, _ in rows if 0 < len(re.findall(r"[^\W_]+", notice)) <= FEW_WORDS]
-    if short:
-        found = found.union(_whole_runs(texts, short))
-    return found.groupBy(F.col("id").alias(doc_id), "license").agg(F.max("share").alias("share"))
+    return found.where((F.col("share") >= least_share) & F.regexp_like("near", F.col("telling"))).select("id", "license", "share")

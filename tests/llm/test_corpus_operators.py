@@ -285,6 +285,47 @@ def test_licences_of_nearly_the_same_wording(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(texts)}
 
 
+def test_common_wordings_of_licences(spark):
+    stated = [
+        ("Apache-2.0", "Licensed under the Apache License 2.0."),
+        ("MIT", "This package is licensed under the MIT license"),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("EPL-2.0", "made available under the Eclipse Public License 2.0"),
+        ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */"),
+        ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only."),
+    ]
+    both = "SPDX-License-Identifier: (Zlib OR LGPL-2.1+)\nand more text"
+    rows = [*enumerate(text for _, text in stated), (100, both), (101, "the SPDX-License-Identifier: is empty here?")]
+    found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found if r.doc_id < 101} == {*((i, name) for i, (name, _) in enumerate(stated)), (100, "Zlib"), (100, "LGPL-2.1")}
+
+
+def test_changed_licence_notices_equal_brute_force(spark, monkeypatch):
+    draw = random.Random(6)
+    plain = lambda text: re.sub(r"[\W_]+", " ", text.lower()).split()
+    shingles = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    notices = {f"{name} {n}": [text] for name, texts in license_scan.NOTICES.items() for n, text in enumerate(texts) if len(plain(text)) >= 12}
+    rows, expected = [], set()
+    for name, [notice] in notices.items():
+        for _ in range(12):
+            words = plain(notice)
+            for _ in range(draw.randint(0, 2)):
+                at = draw.randrange(len(words))
+                words[at : at + draw.randint(0, 1)] = ["changed"]
+            around = [[f"w{draw.randrange(10**9)}" for _ in range(draw.randint(0, 40))] for _ in range(2)]
+            text = [*around[0], *words, *around[1]]
+            expected |= {(len(rows), other) for other, [t] in notices.items() if len(shingles(plain(t)) & shingles(text)) >= 0.8 * len(shingles(plain(t)))}
+            rows.append((len(rows), " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(expected) > len(rows) / 3
+    assert {(r.doc_id, r.license) for r in license_scan.find_notices(docs, notices, telling={}).collect()} == expected
+    monkeypatch.setattr(license_scan, "MOST_NOTICES", 9)  # several groups
+    assert {(r.doc_id, r.license) for r in license_scan.find_notices(docs, notices, telling={}).collect()} == expected
+
+
 def test_short_licence_notices_are_never_missed(spark):
     draw = random.Random(4)
     words = lambda n: " ".join(f"w{draw.randrange(10**9)}" for _ in range(n))
