@@ -1,7 +1,7 @@
 """Web archives of Zstandard-compressed WARC records, written and read by Spark.
 
 An archive starts with a skippable frame that holds the dictionary; every
-record is a frame of its own. Spark's text writer puts the frames into files,
+record is a frame of its own. Spark's text writer puts each archive into a file,
 so archives can lie in any store that Spark writes to. Its line separator is
 an empty skippable frame, which readers of the format pass over.
 """
@@ -27,6 +27,8 @@ FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 # Revisits are worth their header only from this size on.
 LEAST_REVISITED = 1000
 DICTIONARY_BYTES = 64_000
+# Archives are written and read whole by one task. One ends with the record that brings it to this size.
+ARCHIVE_BYTES = 64_000_000
 RECORD = "uri string, record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -69,27 +71,34 @@ def _record(uri: str, record_id: str, refers_to: str | None, payload: bytes, dat
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, path: str, dictionary: bytes, date: str) -> None:
-    """Writes one archive for each partition of ``records`` (uri, record_id, refers_to, payload).
+def write_archives(records: DataFrame, path: str, dictionary: bytes, date: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Writes each partition of ``records`` (uri, record_id, refers_to, payload) to archives of about ``archive_bytes`` at most.
 
-    The payload is binary. A row with ``refers_to``, another row's record_id,
+    The payload is binary, NULL counts as empty. A row with ``refers_to``, another row's record_id,
     becomes a revisit of it. ``date`` is the records' WARC-Date.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with_dictionary = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
         compressor = zstandard.ZstdCompressor(write_checksum=True, write_content_size=True, **with_dictionary)
-        frames = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
+        opening = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+        whole = lambda frames: pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], names=["archive"])
+        frames, size = [opening], 0
         for batch in batches:
             for part in parts(batch, 3):
-                frames += [compressor.compress(_record(*row, date)) for row in zip(*(c.to_pylist() for c in part.columns))]
-                yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
-                frames = []
+                for row in zip(*(c.to_pylist() for c in part.columns)):
+                    frames.append(compressor.compress(_record(*row, date)))
+                    size += len(frames[-1])
+                    if size >= archive_bytes:
+                        yield whole(frames)
+                        frames, size = [opening], 0
+        if size:
+            yield whole(frames)
 
     columns = [F.coalesce(F.col(c), F.lit("")) for c in ("uri", "record_id")]
     rows = records.select(*columns, "refers_to", F.coalesce("payload", F.lit(b"")))
-    frames = rows.toDF("uri", "record_id", "refers_to", "payload").mapInArrow(run, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    archives = rows.toDF("uri", "record_id", "refers_to", "payload").mapInArrow(run, "archive binary")
+    archives.select(F.col("archive").cast("string")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(path)
 
 
 def _frames(archive: bytes) -> Iterator[bytes]:

@@ -207,6 +207,17 @@ def test_archives_round_trip(spark, scratch_dir):
         assert found["urn:2"].refers_to == "urn:1"
 
 
+def test_archives_stay_small(spark, scratch_dir):
+    pages = {f"urn:{i}": random.Random(i).randbytes(3000) for i in range(50)}
+    records = spark.createDataFrame([("http://a", k, None, v) for k, v in pages.items()], "uri string, record_id string, refers_to string, payload binary")
+    warc.write_archives(records.coalesce(1), f"{scratch_dir}/small", b"", "2021-01-01T00:00:00Z", archive_bytes=20_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(f"{scratch_dir}/small").select("length").collect()]
+    assert len(sizes) == 8 and max(sizes) < 24_000
+    assert {r.record_id: r.payload for r in warc.read_archives(spark, f"{scratch_dir}/small").collect()} == pages
+    warc.write_archives(records.limit(0), f"{scratch_dir}/none", b"", "2021-01-01T00:00:00Z")
+    assert warc.read_archives(spark, f"{scratch_dir}/none").isEmpty()
+
+
 def test_broken_archives_are_rejected():
     record = warc._record("http://a", "urn:1", None, b"payload", "2021-01-01T00:00:00Z")
     assert warc._parse(record)[-1] == b"payload"
@@ -352,6 +363,27 @@ def test_token_totals_count_each_batch_once(spark, scratch_dir):
     assert [tuple(r) for r in token_counts.read_totals(spark, f"{scratch_dir}/totals").collect()] == [("a", "en", "t", 2, 16)]
 
 
+def test_merged_token_totals_stay_the_same(spark, scratch_dir):
+    schema = "source string, lang string, tokenizer string, n_tokens long, sign int"
+    batch = lambda n, sign=1: spark.createDataFrame([("a", "en", "t", n, sign), (None, "en", "t", None, sign)], schema)
+    totals = lambda: sorted((tuple(r) for r in token_counts.read_totals(spark, scratch_dir).collect()), key=str)
+    for n in range(4):
+        token_counts.apply_changes(scratch_dir, f"batch {n}", batch(10**n))
+    before = totals()
+    assert sorted(before, key=str) == sorted([("a", "en", "t", 4, 1111), (None, "en", "t", 4, 0)], key=str)
+    # A merge that stopped before it was complete.
+    spark.createDataFrame([("a", "en", "t", 9, 9, "stopped")], "source string, lang string, tokenizer string, n_docs long, n_tokens long, attempt string").write.parquet(f"{scratch_dir}/merged-1/totals")
+    assert totals() == before
+    for _ in range(2):
+        token_counts.merge_batches(spark, scratch_dir)
+        assert totals() == before
+    read = token_counts.read_totals(spark, scratch_dir).inputFiles()
+    assert read and all("/merged-2/" in f for f in read)
+    assert not token_counts.apply_changes(scratch_dir, "batch 2", batch(100))
+    assert token_counts.apply_changes(scratch_dir, "batch 4", batch(1000, -1))
+    assert ("a", "en", "t", 3, 111) in totals()
+
+
 def test_held_out_accuracy(spark, data_root):
     found = jobs.document_languages(spark, f"{data_root}/sf0.01").where("held_out AND lang_pred != 'und'")
     truth = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
