@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, confidence, delivery, dependencies, differences, forecast, geography, history, hosts, insights
+from staylake.plans import analyses, confidence, delivery, dependencies, differences, forecast, geography, history, host_groups, hosts, insights
 from staylake.plans import level_shifts, price_effects, publications, quality, silver, summaries
 from staylake.plans.models import DEFAULT_AS_OF, Models
 from staylake.sources.catalog import publish_table
@@ -368,6 +368,11 @@ def host_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return hosts.host_name_variants(Models(spark, source_dir).silver_listings)
 
 
+def hosts_run_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of host ids behind which the same people seem to run listings."""
+    return host_groups.hosts_run_together(Models(spark, source_dir).latest)
+
+
 # --- history ----------------------------------------------------------------
 
 
