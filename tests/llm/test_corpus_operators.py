@@ -244,6 +244,17 @@ def test_main_text_of_pages(spark):
     assert [found[3 + i].text for i in range(5)] == [f"Story number {i} tells of {i * 7} things" for i in range(5)]
 
 
+def test_suffix_array_equals_brute_force():
+    draw = random.Random(4)
+    texts = [draw.choices("ab", k=draw.randint(0, 30)) for _ in range(12)]
+    runs = [[*[(1, w) for w in t[i:]], (0, n)][: html_text.RUN] for n, t in enumerate(texts) for i in range(len(t) + 1)]
+    order, rank = html_text.suffix_array(texts)
+    assert sorted(order) == list(range(len(runs)))
+    assert [runs[i] for i in order] == sorted(runs)
+    # A run that reaches a text's end equals no other.
+    assert all((rank[i] == rank[j]) == (runs[i] == runs[j]) for i in range(len(runs)) for j in range(len(runs)))
+
+
 def test_shared_runs_equal_brute_force(spark):
     draw = random.Random(6)
     streams = [draw.choices("ab", k=draw.randint(0, 30)) + [f"{i}x{n}" for n in range(40)] for i in range(12)]
