@@ -193,6 +193,9 @@ def host_portfolio_monthly(fact_corrected: DataFrame) -> DataFrame:
     """Per host and month: listings, active listings, neighbourhoods and revenue."""
     return (
         fact_corrected.where(F.col("host_id").isNotNull())
+        .select("host_id", "month_year", "listing_id", "has_availability", "listing_neighbourhood", "estimated_revenue")
+        # Rows move once, for the distinct neighbourhoods and the sums alike.
+        .repartition("host_id", "month_year")
         .groupBy("host_id", "month_year")
         .agg(
             # The corrected fact holds one row per listing and month, so the

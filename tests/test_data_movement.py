@@ -43,3 +43,9 @@ def test_host_months_are_added_up_before_they_meet_areas(spark, fact):
     assert "HashAggregate" in plan(found).split("Join")[-1]
     rows = {r.lga_code: (r.distinct_hosts, r.active_listings, r.estimated_revenue) for r in found.collect()}
     assert rows == {1: (2, 2, Decimal(6)), None: (0, 1, Decimal(4))}
+
+
+def test_portfolios_move_rows_once(fact):
+    found = insights.host_portfolio_monthly(fact)
+    assert plan(found).count("Exchange") == 1
+    assert {(r.host_id, r.listings, r.active_listings, r.neighbourhoods, r.estimated_revenue) for r in found.collect()} == {(7, 3, 2, 2, Decimal(3)), (8, 1, 0, 1, Decimal(3))}
