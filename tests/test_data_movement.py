@@ -49,3 +49,12 @@ def test_portfolios_move_rows_once(fact):
     found = insights.host_portfolio_monthly(fact)
     assert plan(found).count("Exchange") == 1
     assert {(r.host_id, r.listings, r.active_listings, r.neighbourhoods, r.estimated_revenue) for r in found.collect()} == {(7, 3, 2, 2, Decimal(3)), (8, 1, 0, 1, Decimal(3))}
+
+
+def test_both_ends_of_a_ranking_come_from_one_calculation(spark):
+    mart = spark.createDataFrame([(i, f"area {i}", MONTH, Decimal(i), 1) for i in range(9)], "lga_code int, host_neighbourhood_lga string, month_year date, estimated_revenue decimal(38,2), active_listings long")
+    people = spark.createDataFrame([(i, i, i) for i in range(9)], "lga_code int, total_population_male int, total_population_female int")
+    homes = spark.createDataFrame([(i, i, 2.5) for i in range(9)], "lga_code int, median_age_persons int, average_household_size double")
+    found = analyses.top_bottom_lga_demographics(mart, people, homes, MONTH)
+    assert "Aggregate" not in plan(found)
+    assert {(r.rank_group, r.lga_code) for r in found.collect()} == {*(("top", i) for i in (6, 7, 8)), *(("bottom", i) for i in (0, 1, 2))}
