@@ -30,7 +30,8 @@ FLAG_COLUMNS = ("host_is_superhost", "has_availability")
 
 def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows occurring more than once, with how often."""
-    counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Hardly any row has a copy, so each task would hold all of its rows if it counted them before they move.
+    counted = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(
         "listing_id", "scrape_id", "source_file", "copies"
     )

@@ -58,3 +58,9 @@ def test_both_ends_of_a_ranking_come_from_one_calculation(spark):
     found = analyses.top_bottom_lga_demographics(mart, people, homes, MONTH)
     assert "Aggregate" not in plan(found)
     assert {(r.rank_group, r.lga_code) for r in found.collect()} == {*(("top", i) for i in (6, 7, 8)), *(("bottom", i) for i in (0, 1, 2))}
+
+
+def test_repeated_rows_are_counted_after_rows_moved(raw):
+    found = quality.raw_duplicate_rows(raw)
+    assert plan(found).count("Exchange") == 1 and "Aggregate" not in plan(found).split("Exchange")[1]
+    assert [r.copies for r in found.collect()] == [2]
