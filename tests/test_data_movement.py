@@ -64,3 +64,12 @@ def test_repeated_rows_are_counted_after_rows_moved(raw):
     found = quality.raw_duplicate_rows(raw)
     assert plan(found).count("Exchange") == 1 and "Aggregate" not in plan(found).split("Exchange")[1]
     assert [r.copies for r in found.collect()] == [2]
+
+
+def test_marts_count_hosts_without_repeating_rows(spark, fact):
+    rows = fact.selectExpr("*", "cast(listing_id as decimal(18,2)) AS price", "1 AS number_of_stays", "90D AS review_scores_rating")
+    hosts = spark.createDataFrame([(7, MONTH, True), (8, MONTH, None)], "host_id long, month_year date, host_is_superhost boolean")
+    found = marts.neighbourhood_months(rows, hosts)
+    assert "Expand" not in plan(found)
+    got = {r.listing_neighbourhood: (r.total_listings, r.median_price, r.distinct_hosts, r.superhost_rate, r.estimated_revenue) for r in found.collect()}
+    assert got == {"area 0": (2, 0.5, 1, 100.0, Decimal(1)), "area 1": (2, 2.5, 2, 50.0, Decimal(5))}
