@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
+
+import pandas as pd
 
 from staylake.sources.tables import RawTables
-from staylake.streaming.silences import silent_listings
+from staylake.streaming.silences import SilenceProcessor, silent_listings
 
 
 def silences(rows: list[tuple], least: int = 2) -> list[tuple]:
@@ -42,3 +45,14 @@ def test_stream_equals_looking_at_all_files(spark, sf001, scratch_dir):
         landed += rows
         found = silent_listings(spark, f"{scratch_dir}/landing", schema, f"{scratch_dir}/reports", f"{scratch_dir}/checkpoint")
         assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == silences(landed), n
+
+
+def test_listings_of_a_group_share_state_and_timers():
+    stored, timers = [], []
+    state = SimpleNamespace(exists=lambda: bool(stored), get=lambda: stored[-1], update=stored.append)
+    processor = SilenceProcessor(2)
+    processor.init(SimpleNamespace(getValueState=lambda *_: state, listTimers=lambda: iter(timers), registerTimer=timers.append))
+    for month in (24240, 24241):
+        rows = pd.DataFrame({"listing_id": range(1000), "month": month})
+        assert not list(processor.handleInputRows((0,), iter([rows[:500], rows[500:]]), None))
+    assert len(stored) == len(timers) == 2
