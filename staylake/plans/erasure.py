@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import secrets
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,8 @@ TABLES = {
     FACT: ("month_year", {}),
 }
 ERASURE = "erasure"
+# Up to this many requested hosts are sent whole to every task, so that the tables' rows don't move to meet them.
+SENT_HOSTS = 1_000_000
 
 
 def load_layers(listings: DataFrame) -> None:
@@ -64,17 +67,18 @@ def new_host_id(host_id: str, key: bytes) -> Column:
     return keyed(host_id)
 
 
-def _with_new_ids(hosts: DataFrame, known: DataFrame) -> DataFrame:
+def _with_new_ids(hosts: DataFrame, known: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each of ``hosts`` with a ``new_id`` that no other host has, known ones included.
 
     The key exists in this process and its tasks only. A task that runs again
     gives the same ids, and once the process ends nobody can repeat them.
     """
-    taken = known.select("host_id").union(hosts).distinct()
     while True:
         renamed = hosts.withColumn("new_id", new_host_id("host_id", secrets.token_bytes(32)))
-        if renamed.select("new_id").union(taken).groupBy("new_id").count().where("count > 1").isEmpty():
-            return renamed
+        new_ids = renamed.select(F.col("new_id").alias("host_id"))
+        taken = known.select("host_id").union(hosts).join(sent(new_ids), "host_id", "left_semi")
+        if taken.union(new_ids.groupBy("host_id").count().where("count > 1").select("host_id")).isEmpty():
+            return sent(renamed)
 
 
 def _erased(rows: DataFrame, renamed: DataFrame, blanks: dict[str, str | None]) -> DataFrame:
@@ -115,14 +119,15 @@ def erase_hosts(spark: SparkSession, requests: DataFrame) -> None:
     """
     _finish_prepared(spark)
     hosts = requests.select(F.col("host_id").cast("long")).where("host_id IS NOT NULL").distinct()
+    sent = F.broadcast if hosts.count() <= SENT_HOSTS else lambda few: few
     layers = stored_layers(spark)
     months = {}
     for table, rows in layers.items():
-        met = rows.join(hosts, "host_id", "left_semi").select(TABLES[table][0]).distinct()
+        met = rows.join(sent(hosts), "host_id", "left_semi").select(TABLES[table][0]).distinct()
         months[table] = [r[0] for r in met.collect()]
     if not any(months.values()):
         return
-    renamed = _with_new_ids(hosts, layers[RAW])
+    renamed = _with_new_ids(hosts, layers[RAW], sent)
     for table, rows in layers.items():
         month, blanks = TABLES[table]
         touched = F.col(month).isin([m for m in months[table] if m is not None])

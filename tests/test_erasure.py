@@ -100,3 +100,19 @@ def test_empty_tables(spark, loaded):
     erasure.load_layers(spark.createDataFrame([], erasure.stored_layers(spark)[erasure.RAW].drop("load_month").schema))
     erasure.erase_hosts(spark, loaded)
     assert all(rows.isEmpty() for rows in erasure.stored_layers(spark).values())
+
+
+def test_rows_stay_in_place_when_few_hosts_are_erased(spark, loaded, monkeypatch):
+    real, plans = erasure.materialize_table, []
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, *args)
+
+    monkeypatch.setattr(erasure, "materialize_table", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with large tables
+    try:
+        erasure.erase_hosts(spark, loaded)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 4 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
