@@ -29,16 +29,15 @@ def load_layers(listings: DataFrame) -> None:
     """Loads all monthly files, given with their ``source_file``, into the four tables."""
     raw = raw_layer.replace_all_listings(listings)
     silver = materialize_table(silver_listings_frame(raw, carry=("load_month",)), *SILVER, partition_by=["load_month"])
-    latest = latest_scrape_per_listing_month(silver)
-    materialize_table(fact_listings_corrected(latest), *FACT, partition_by=["month_year"])
-    publish_table(snapshot_listings(latest), *HISTORY)
+    fact = materialize_table(fact_listings_corrected(latest_scrape_per_listing_month(silver)), *FACT, partition_by=["month_year"])
+    publish_table(snapshot_listings(fact), *HISTORY)
 
 
 def replace_month(spark: SparkSession, corrected: DataFrame, load_month: dt.date) -> DataFrame:
     """Replaces the file of ``load_month`` by ``corrected`` in the four tables; returns the listing history.
 
     Only fact months in which a withdrawn, changed or new row is dated are
-    written, and only those rows' listings get a new history. An empty
+    written, and only those rows' listings get a new history, from the stored fact. An empty
     ``corrected`` withdraws the month. The raw and silver rows, by which
     differences are found, are replaced last: after a stop, the same call does
     the whole correction again.
@@ -54,16 +53,18 @@ def replace_month(spark: SparkSession, corrected: DataFrame, load_month: dt.date
         "silver",
         "redelivered_listing_months",
     )
-    latest = latest_scrape_per_listing_month(others.union(arrived))
+    rows = others.union(arrived)
     months = [r[0] for r in changed.select("month_year").distinct().where("month_year IS NOT NULL").collect()]
     for month in months:
-        fact = fact_listings_corrected(latest.where(F.col("month_year") == F.lit(month)))
-        replace_partition(fact, *FACT, "month_year", month)
+        # The dates' range lets the scan skip files of other months.
+        dated = rows.where(F.col("scraped_date").between(F.lit(month), F.last_day(F.lit(month))))
+        replace_partition(fact_listings_corrected(latest_scrape_per_listing_month(dated)), *FACT, "month_year", month)
 
     history = spark.table(".".join(HISTORY))
     if months:
         listings = changed.select(*LISTING_KEY).distinct()
-        rebuilt = snapshot_listings(latest.join(listings, list(LISTING_KEY), "left_semi"))
+        fact = read_stored(spark, *FACT, fact_listings_corrected(latest_scrape_per_listing_month(rows)).schema)
+        rebuilt = snapshot_listings(fact.join(listings, list(LISTING_KEY), "left_semi"))
         history = publish_table(history.join(listings, list(LISTING_KEY), "left_anti").union(rebuilt), *HISTORY)
     replace_partition(arrived, *SILVER, "load_month", load_month)
     replace_partition(raw, raw_layer.RAW, raw_layer.LISTINGS_TABLE, "load_month", load_month)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from staylake.plans import analyses, insights, marts, quality, silver, star
+from staylake.plans import analyses, insights, marts, quality, redelivery, silver, star
 from staylake.sources.raw_layer import ID_COLUMNS
 from staylake.sources.tables import LISTING_COLUMNS
 
@@ -73,3 +73,10 @@ def test_marts_count_hosts_without_repeating_rows(spark, fact):
     assert "Expand" not in plan(found)
     got = {r.listing_neighbourhood: (r.total_listings, r.median_price, r.distinct_hosts, r.superhost_rate, r.estimated_revenue) for r in found.collect()}
     assert got == {"area 0": (2, 0.5, 1, 100.0, Decimal(1)), "area 1": (2, 2.5, 2, 50.0, Decimal(5))}
+
+
+def test_the_first_history_is_built_from_the_stored_fact(raw, monkeypatch):
+    published = []
+    monkeypatch.setattr(redelivery, "publish_table", lambda df, *_: published.append(plan(df)))
+    redelivery.load_layers(raw)
+    assert len(published) == 1 and "Aggregate" not in published[0]
