@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylake.plans import analyses, insights, marts, quality, redelivery, silver, star
 from staylake.sources.raw_layer import ID_COLUMNS
 from staylake.sources.tables import LISTING_COLUMNS
+from staylake.streaming import listings
 
 MONTH = dt.date(2021, 1, 1)
 FACT = "host_id long, month_year date, listing_id long, has_availability boolean, listing_neighbourhood string, estimated_revenue decimal(29,2)"
@@ -80,3 +82,11 @@ def test_the_first_history_is_built_from_the_stored_fact(raw, monkeypatch):
     monkeypatch.setattr(redelivery, "publish_table", lambda df, *_: published.append(plan(df)))
     redelivery.load_layers(raw)
     assert len(published) == 1 and "Aggregate" not in published[0]
+
+
+def test_the_mart_stream_writes_its_tables_unsorted(spark, raw, scratch_dir, monkeypatch):
+    real, sessions = listings.unsorted_writes, []
+    monkeypatch.setattr(listings, "unsorted_writes", lambda session: sessions.append(session) or real(session))
+    raw.withColumn("scraped_date", F.lit("2021-01-03")).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    found = listings.neighbourhood_mart_stream(spark, f"{scratch_dir}/landing", raw.schema, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint", "parquet")
+    assert [r.month_year for r in found.collect()] == [MONTH] and len(sessions) == 5
