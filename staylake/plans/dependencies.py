@@ -2,7 +2,8 @@
 
 Sets of one column are searched first, then sets of two. Most candidates are
 refuted by a small sample of rows: two rows that disagree are proof, wherever they
-come from. Only what the sample can't refute is checked over all rows.
+come from. Only what the sample can't refute is checked over all rows. Rows that share
+a key can be stored together, so column sets with that key are checked where the rows are.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from staylake.functions.parse import parse_flag_nullable, present
 from staylake.plans.silver import listing_columns
-from staylake.sources.storage import computed_once
+from staylake.sources.storage import computed_once, stored_by_key
 from staylake.sources.tables import LISTING_COLUMNS
 
 # Rows that candidates are refuted with; a larger sample leaves fewer of them to check over all rows.
 SAMPLE = 50_000
+# Rows that one task checks. Up to 200 parts are dealt without a sort; larger tables have up to four times as many rows in each.
+TASK_ROWS = 150_000
+UNSORTED_PARTS = 200
 FOUND = "determinants string, dependent string, compared_rows long"
 
 
@@ -34,9 +38,9 @@ def typed_listings(raw: DataFrame) -> DataFrame:
     return values.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) if t == "string" else F.col(c) for c, t in values.dtypes])
 
 
-def _sample(rows: DataFrame, most: int) -> dict[str, np.ndarray]:
+def _sample(rows: DataFrame, count: int, most: int) -> dict[str, np.ndarray]:
     """Up to about ``most`` rows as numbers, -1 for NULL. They share values: for each column, all rows of some of its values come along."""
-    share = 1 + len(rows.columns) * rows.count() // most
+    share = 1 + len(rows.columns) * count // most
     chosen = [F.pmod(F.xxhash64(F.lit(i), c), F.lit(share)) == 0 for i, c in enumerate(rows.columns)]
     any_chosen = F.greatest(*[F.coalesce(c, F.lit(False)) for c in chosen])
     table = rows.where(any_chosen).limit(most).toPandas()
@@ -77,17 +81,26 @@ def _check(rows: DataFrame, candidates: dict[tuple[str, ...], list[str]]) -> Dat
     return found
 
 
-def column_dependencies(rows: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def _parts(count: int, least: int) -> int:
+    return max(least, min(UNSORTED_PARTS, -(-count // TASK_ROWS)), -(-count // (4 * TASK_ROWS)))
+
+
+def column_dependencies(rows: DataFrame, sample: int = SAMPLE, key: str | None = None) -> DataFrame:
     """(determinants, dependent, compared_rows) for each column that one or two others determine.
 
     A set of columns determines another column if no two rows agree on the set but differ there. Only rows
     with a value in all of these columns are compared; there must be one. Sets of two
     columns aren't listed where one of them suffices, nor columns with fewer than two different values.
+
+    ``key`` is a column with many values, each in few rows. Rows are dealt to tasks by it, in parts whose size doesn't
+    follow the input's; without it, they stay in the input's parts. The result is the same.
     """
-    rows = computed_once(rows)
+    count = rows.count()
+    least = rows.sparkSession.sparkContext.defaultParallelism
+    rows = stored_by_key(rows, key, _parts(count, least)) if key else computed_once(rows)
     varied = rows.agg(*[_differ(c).alias(c) for c in rows.columns]).first()
     dependents = [c for c in rows.columns if varied[c]]
-    sampled = _sample(rows, sample)
+    sampled = _sample(rows, count, sample)
     left = {(c,): _holds(sampled, (c,), [d for d in dependents if d != c]) for c in rows.columns}
     single = computed_once(_check(rows, {c: d for c, d in left.items() if d}))
     known = {(r.determinants, r.dependent) for r in single.collect()}

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from staylake import jobs
+from staylake.plans import dependencies as plans
 from staylake.plans.dependencies import column_dependencies, typed_listings
 from staylake.sources.tables import RawTables
 
@@ -46,3 +50,19 @@ def test_listing_columns(spark, data_root):
     typed = typed.select("scrape_id", "scraped_date", "host_id", "host_name", "has_availability", "source_file")
     rows = [r.asDict() for r in typed.collect()]
     assert {tuple(r) for r in column_dependencies(typed).collect()} == dependencies(rows, typed.columns)
+
+
+def test_rows_are_checked_in_small_parts_by_key(spark, monkeypatch):
+    checked, check = [], plans._check
+    monkeypatch.setattr(plans, "TASK_ROWS", 100, raising=False)
+    monkeypatch.setattr(plans, "_check", lambda rows, candidates: checked.append(rows) or check(rows, candidates))
+    monkeypatch.setattr(plans, "typed_listings", lambda raw: raw)
+    rows = [{"listing_id": i // 2 if i % 500 else None, "month": i % 2, "price": i * i % 11, "area": i // 2 % 5} for i in range(3000)]
+    rows += rows[:20]
+    table = spark.createDataFrame([tuple(r.values()) for r in rows], "listing_id int, month int, price int, area int").coalesce(1)
+    monkeypatch.setattr(jobs, "Models", lambda *_: SimpleNamespace(raw=SimpleNamespace(listings=table)))
+    found = {tuple(r) for r in jobs.listing_column_dependencies(spark, "").collect()}
+    assert found == dependencies(rows, table.columns) and any(f[:2] == ("listing_id,month", "price") for f in found)
+    sizes = [r["count"] for r in checked[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 200
+    assert "Exchange" not in checked[0].groupBy("listing_id", "month").count()._jdf.queryExecution().executedPlan().toString()
